@@ -85,30 +85,36 @@ def dropped(geo: DataFrame, cover: DataFrame, level: str) -> DataFrame:
     )
 
 
+# Stand-in for a missing file state while grouping and joining, so rows of an
+# unnamed file are counted together instead of never matching.
+_NO_STATE = "\u0000"
+
+
 def change_summary(rolled: dict[str, DataFrame], dropped_rows: DataFrame,
                    covers: dict[str, DataFrame]) -> DataFrame:
     """Kept, added, dropped and covered counts per (list_state, level)."""
+    ls = F.coalesce(F.col("list_state"), F.lit(_NO_STATE)).alias("_ls")
     files = reduce(DataFrame.unionByName, [
-        covers[lv].select("list_state", F.lit(lv).alias("level"), F.col(KEY_COLUMN[lv]).alias("gisjoin"))
+        covers[lv].select(ls, F.lit(lv).alias("level"), F.col(KEY_COLUMN[lv]).alias("gisjoin"))
         for lv in LEVELS
     ]).distinct()
     roll_counts = reduce(DataFrame.unionByName, [
-        rolled[lv].select("list_state", F.lit(lv).alias("level"), "new_record", "unit_id") for lv in LEVELS
-    ]).groupBy("list_state", "level").agg(
+        rolled[lv].select(ls, F.lit(lv).alias("level"), "new_record", "unit_id") for lv in LEVELS
+    ]).groupBy("_ls", "level").agg(
         F.sum((F.col("new_record") == " ").cast("long")).alias("kept"),
         F.sum((F.col("new_record") == "1").cast("long")).alias("added"),
         F.sum((F.col("unit_id") != " ").cast("long")).alias("covered"),
     )
     drop_counts = (
         dropped_rows.join(files, ["level", "gisjoin"])
-        .groupBy("list_state", "level").agg(F.count(F.lit(1)).alias("dropped"))
+        .groupBy("_ls", "level").agg(F.count(F.lit(1)).alias("dropped"))
     )
-    pairs = files.select("list_state", "level").distinct()
+    pairs = files.select("_ls", "level").distinct()
     return (
-        pairs.join(roll_counts, ["list_state", "level"], "left")
-        .join(drop_counts, ["list_state", "level"], "left")
+        pairs.join(roll_counts, ["_ls", "level"], "left")
+        .join(drop_counts, ["_ls", "level"], "left")
         .select(
-            "list_state", "level",
+            F.when(F.col("_ls") != _NO_STATE, F.col("_ls")).alias("list_state"), "level",
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
               for c in ("kept", "added", "dropped", "covered")],
         )

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from arealkit.functions.nulls import strict_sum
 from arealkit.functions.codes import NO_PLACE
 from arealkit.operators import assign, totals
+from arealkit.plans.sql_common import (ATOM_COUNTS_SQL, ATOM_TOTALS, CLEAN_COVERS, UNITS, assignment,
+                                       strict_sum as _ss)
 from arealkit.sources.coverage import coverage_long, unit_rows
 from arealkit.sources.tables import ATOM_COUNTS, read_table
 
@@ -131,3 +133,89 @@ def atom_cousub_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("GISJOIN", "STUSAB", "r.measure", "r.atoms_sum", "r.est")
     return stacked.where(~F.col("atoms_sum").eqNullSafe(F.col("est")) | F.col("atoms_sum").isNull()
                          | F.col("est").isNull())
+
+
+# Reference SQL restating each job's rules, used by the tests.
+
+ATOM_UNIT_ASSIGNMENT_SQL = (
+    f"WITH {CLEAN_COVERS}, {UNITS}, {assignment('geo_atoms', 'GISJOIN', 'asg')} "
+    "SELECT GISJOIN, STUSAB, unit_id, level FROM asg"
+)
+
+UNIT_TOTALS_SQL = (
+    ATOM_TOTALS + " SELECT unit_id, STUSAB, " + ", ".join(ATOM_COUNTS_SQL)
+    + " FROM totals_all WHERE unit_id IS NOT NULL"
+)
+
+SHARE_WEIGHTS_SQL = (
+    "WITH cs AS (SELECT STATEA, COUNTYA, COUSUBA, "
+    f"{_ss('totpop')} AS t, {_ss('hu')} AS u, {_ss('hh')} AS h FROM geo_atoms GROUP BY ALL) "
+    "SELECT a.GISJOIN, a.STUSAB, "
+    "CASE WHEN a.totpop IS NULL OR cs.t IS NULL THEN NULL WHEN cs.t = 0 THEN 0.0 ELSE a.totpop / cs.t END AS perc_totpop, "
+    "CASE WHEN a.hu IS NULL OR cs.u IS NULL THEN NULL WHEN cs.u = 0 THEN 0.0 ELSE a.hu / cs.u END AS perc_hu, "
+    "CASE WHEN a.hh IS NULL OR cs.h IS NULL THEN NULL WHEN cs.h = 0 THEN 0.0 ELSE a.hh / cs.h END AS perc_hh "
+    "FROM geo_atoms a JOIN cs USING (STATEA, COUNTYA, COUSUBA)"
+)
+
+
+def _share_sql(num: str, den: str) -> str:
+    return f"CASE WHEN {num} IS NULL OR {den} IS NULL THEN NULL WHEN {den} = 0 THEN 0.0 ELSE {num} / {den} END"
+
+
+UNIT_RACE_SHARES_SQL = (
+    ATOM_TOTALS + " SELECT unit_id, STUSAB, "
+    + ", ".join(f"{_share_sql('race_' + g, 'totpop')} AS share_{g}" for g in totals.RACE_GROUPS)
+    + " FROM totals_all WHERE unit_id IS NOT NULL"
+)
+
+UNIT_TENURE_SHARES_SQL = (
+    ATOM_TOTALS + " SELECT unit_id, STUSAB, "
+    f"{_share_sql('hh_own', 'hh')} AS own_share, {_share_sql('hh_rent', 'hh')} AS rent_share, "
+    f"{_share_sql('hh', 'hu')} AS occupancy FROM totals_all WHERE unit_id IS NOT NULL"
+)
+
+TOP_UNITS_BY_POPULATION_SQL = (
+    ATOM_TOTALS + " SELECT STUSAB, rank, unit_id, totpop FROM ("
+    "SELECT STUSAB, CAST(row_number() OVER (PARTITION BY STUSAB ORDER BY totpop DESC, unit_id ASC) AS INTEGER) AS rank, "
+    "unit_id, totpop FROM totals_all WHERE unit_id IS NOT NULL AND totpop IS NOT NULL) WHERE rank <= 10"
+)
+
+UNCOVERED_POPULATION_SQL = (
+    f"WITH {CLEAN_COVERS}, {UNITS}, {assignment('geo_atoms', 'GISJOIN', 'asg')}, "
+    f"st AS (SELECT STUSAB, count(*) AS n_atoms, {_ss('totpop')} AS pop FROM geo_atoms GROUP BY STUSAB), "
+    f"unc AS (SELECT STUSAB, count(*) AS n, {_ss('totpop')} AS pop FROM asg WHERE unit_id IS NULL GROUP BY STUSAB) "
+    "SELECT st.STUSAB, st.n_atoms, coalesce(unc.n, 0) AS n_uncovered, "
+    "CASE WHEN unc.n IS NULL THEN 0 ELSE unc.pop END AS totpop_uncovered, "
+    + _share_sql("CASE WHEN unc.n IS NULL THEN 0 ELSE unc.pop END", "st.pop")
+    + " AS share_uncovered FROM st LEFT JOIN unc USING (STUSAB)"
+)
+
+UNCOVERED_COUSUBS_SQL = (
+    f"WITH {CLEAN_COVERS}, {UNITS}, {assignment('geo_atoms', 'GISJOIN', 'asg')}, "
+    "per AS (SELECT STATEA, COUNTYA, COUSUBA, max(CASE WHEN unit_id IS NOT NULL THEN 1 ELSE 0 END) AS cov, "
+    f"{_ss('totpop')} AS totpop FROM asg GROUP BY ALL) "
+    "SELECT g.GISJOIN, g.STATEA, g.COUNTYA, g.COUSUBA, per.totpop FROM cousub_geo g "
+    "JOIN per ON per.STATEA = g.STATEA AND per.COUNTYA = g.COUNTYA AND per.COUSUBA = g.COUSUBA "
+    "WHERE per.cov = 0 AND (per.totpop IS NULL OR per.totpop <> 0)"
+)
+
+PLACE_SPANS_SQL = (
+    "SELECT STATEA, PLACEA, count(DISTINCT COUNTYA) AS n_counties, "
+    "count(DISTINCT (COUNTYA, COUSUBA)) AS n_cousubs, " + _ss("totpop") + " AS totpop "
+    "FROM geo_atoms WHERE PLACEA <> '99999' GROUP BY STATEA, PLACEA "
+    "HAVING count(DISTINCT (COUNTYA, COUSUBA)) >= 2"
+)
+
+ATOM_COUSUB_CONSISTENCY_SQL = (
+    "WITH s AS (SELECT STATEA, COUNTYA, COUSUBA, "
+    + ", ".join(f"{_ss(m)} AS {m}" for m, _ in CONSISTENCY_MEASURES)
+    + " FROM geo_atoms GROUP BY ALL), "
+    "j AS (SELECT e.GISJOIN, e.STUSAB, s.STATEA IS NULL AS none, "
+    + ", ".join(f"s.{m} AS a_{m}, e.{c} AS e_{m}" for m, c in CONSISTENCY_MEASURES)
+    + " FROM cousub_est e LEFT JOIN s ON s.STATEA = e.STATEA AND s.COUNTYA = e.COUNTYA AND s.COUSUBA = e.COUSUBA), "
+    "l AS ("
+    + " UNION ALL ".join(
+        f"SELECT GISJOIN, STUSAB, '{m}' AS measure, CASE WHEN none THEN 0 ELSE a_{m} END AS atoms_sum, "
+        f"e_{m} AS est FROM j" for m, _ in CONSISTENCY_MEASURES)
+    + ") SELECT * FROM l WHERE atoms_sum IS NULL OR est IS NULL OR atoms_sum <> est"
+)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealkit.operators import coverage_checks, denominators, rollover
+from arealkit.plans.sql_common import CLEAN_COVERS, pad
 from arealkit.session import run_output_dir
 from arealkit.sources import sinks
 from arealkit.sources.coverage import GEO_TABLE, LEVELS, coverage_long, read_coverage
@@ -123,3 +124,116 @@ def coverage_update_run(spark: SparkSession, data_dir: str, out_dir: str | None
         F.asc_nulls_last("STATEA"), F.asc_nulls_last("unit_id"))
     written.append(sinks.write_national_csv(concat, os.path.join(out, "denominator"), "denominator"))
     return spark.createDataFrame(written, "output string, path string, rows bigint")
+
+
+# Reference SQL restating each job's rules, used by the tests.
+_GEO_OUT = {
+    "county": ("cty", "cty_geo", "GISJOIN_CTY",
+               "g.GISJOIN AS GISJOIN_CTY, g.STATEA, g.COUNTYA, g.COUNTY AS NAME_CTY", ""),
+    "cousub": ("cs", "cousub_geo", "GISJOIN_CS",
+               "g.GISJOIN AS GISJOIN_CS, g.STATEA, g.COUNTYA, g.COUNTY AS NAME_CTY, g.COUSUBA AS COUSUB, "
+               "g.COUSUB AS NAME_CS", " AND g.COUSUBA NOT IN ('00000', '99999')"),
+    "place": ("pl", "place_geo", "GISJOIN_PL",
+              "g.GISJOIN AS GISJOIN_PL, g.STATEA, g.PLACEA AS PLACE, g.PLACE AS NAME_PL", ""),
+}
+
+
+def _rollover_sql(level: str) -> str:
+    cte, geo, key, cols, extra = _GEO_OUT[level]
+    return (
+        f"WITH {CLEAN_COVERS}, "
+        f"fs AS (SELECT DISTINCT list_state, {pad('STATEA', 2)} AS st FROM {cte} WHERE STATEA IS NOT NULL), "
+        f"old AS (SELECT DISTINCT list_state, {key} AS k, unit_id, unit_name FROM {cte}) "
+        f"SELECT {cols}, CASE WHEN o.k IS NULL THEN '1' ELSE ' ' END AS new_record, "
+        "coalesce(o.unit_id, ' ') AS unit_id, coalesce(o.unit_name, ' ') AS unit_name, ' ' AS notes, "
+        f"fs.list_state FROM {geo} g JOIN fs ON fs.st = g.STATEA{extra} "
+        "LEFT JOIN old o ON o.list_state = fs.list_state AND o.k = g.GISJOIN"
+    )
+
+
+COUNTY_ROLLOVER_SQL = _rollover_sql("county")
+COUSUB_ROLLOVER_SQL = _rollover_sql("cousub")
+PLACE_ROLLOVER_SQL = _rollover_sql("place")
+
+_LEVEL_SRC = {"county": ("cty", "GISJOIN_CTY", "NAME_CTY", "cty_geo"),
+              "cousub": ("cs", "GISJOIN_CS", "NAME_CS", "cousub_geo"),
+              "place": ("pl", "GISJOIN_PL", "NAME_PL", "place_geo")}
+
+DROPPED_RECORDS_SQL = f"WITH {CLEAN_COVERS} " + " UNION ALL ".join(
+    f"SELECT '{lv}' AS level, {k} AS gisjoin, substr({k}, 2, 2) AS statea, min({n}) AS name, unit_id, "
+    f"unit_name, notes FROM {c} WHERE unit_id IS NOT NULL AND {k} NOT IN (SELECT GISJOIN FROM {g}) "
+    f"GROUP BY {k}, unit_id, unit_name, notes"
+    for lv, (c, k, n, g) in _LEVEL_SRC.items()
+)
+
+_LONG = f"WITH {CLEAN_COVERS}, lng AS (" + " UNION ALL ".join(
+    f"SELECT '{lv}' AS level, {k} AS gisjoin, substr({k}, 2, 2) AS statea, {n} AS name, unit_id, unit_name "
+    f"FROM {c}" for lv, (c, k, n, g) in _LEVEL_SRC.items()) + ")"
+
+DUPLICATE_COVERAGE_CHECK_SQL = (
+    _LONG + " SELECT level, gisjoin, count(DISTINCT unit_id) AS n_units, "
+    "string_agg(DISTINCT unit_id, ',' ORDER BY unit_id) AS units FROM lng WHERE unit_id IS NOT NULL "
+    "GROUP BY level, gisjoin HAVING count(DISTINCT unit_id) >= 2"
+)
+
+UNIT_NAME_CONFLICTS_SQL = (
+    _LONG + ", nm AS (SELECT DISTINCT unit_id, coalesce(unit_name, 'NA') AS n FROM lng WHERE unit_id IS NOT NULL) "
+    "SELECT unit_id, count(*) AS n_names, string_agg(n, ' | ' ORDER BY n) AS names FROM nm "
+    "GROUP BY unit_id HAVING count(*) >= 2"
+)
+
+UNIT_GEOGRAPHY_LONG_SQL = (
+    _LONG + " SELECT unit_id, level, gisjoin, min(statea) AS statea, "
+    "count(DISTINCT coalesce(unit_name, chr(0))) AS n_names FROM lng WHERE unit_id IS NOT NULL "
+    "GROUP BY unit_id, level, gisjoin"
+)
+
+UNITS_PER_LEVEL_SQL = (
+    _LONG + ", u AS (SELECT DISTINCT statea, level, unit_id FROM lng WHERE unit_id IS NOT NULL) "
+    "SELECT statea, count(DISTINCT unit_id) FILTER (WHERE level = 'county') AS county_units, "
+    "count(DISTINCT unit_id) FILTER (WHERE level = 'cousub') AS cousub_units, "
+    "count(DISTINCT unit_id) FILTER (WHERE level = 'place') AS place_units, "
+    "count(DISTINCT unit_id) AS all_units FROM u GROUP BY statea"
+)
+
+_DENOM = {"county": ("cty", "GISJOIN_CTY", "NAME_CTY", "COUNTIES"),
+          "cousub": ("cs", "GISJOIN_CS", "NAME_CS", "COUSUBS"),
+          "place": ("pl", "GISJOIN_PL", "NAME_PL", "PLACES")}
+
+CONCAT_DENOMINATOR_SQL = (
+    f"WITH {CLEAN_COVERS}, "
+    + ", ".join(
+        f"{c}_d AS (SELECT DISTINCT * FROM {c} WHERE unit_id IS NOT NULL), "
+        f"{c}_a AS (SELECT substr({k}, 2, 2) AS STATEA, unit_id, unit_name, "
+        f"string_agg(coalesce({n}, 'NA'), ', ' ORDER BY {k}, coalesce({n}, 'NA')) AS {o} FROM {c}_d "
+        f"GROUP BY ALL)"
+        for c, k, n, o in _DENOM.values())
+    + ", units AS (SELECT STATEA, unit_id, unit_name FROM cty_a UNION SELECT STATEA, unit_id, unit_name FROM cs_a "
+    "UNION SELECT STATEA, unit_id, unit_name FROM pl_a) "
+    "SELECT u.STATEA, u.unit_id, u.unit_name, coalesce(a.COUNTIES, '') AS COUNTIES, "
+    "coalesce(b.COUSUBS, '') AS COUSUBS, coalesce(c.PLACES, '') AS PLACES FROM units u "
+    "LEFT JOIN cty_a a ON a.STATEA = u.STATEA AND a.unit_id = u.unit_id AND a.unit_name IS NOT DISTINCT FROM u.unit_name "
+    "LEFT JOIN cs_a b ON b.STATEA = u.STATEA AND b.unit_id = u.unit_id AND b.unit_name IS NOT DISTINCT FROM u.unit_name "
+    "LEFT JOIN pl_a c ON c.STATEA = u.STATEA AND c.unit_id = u.unit_id AND c.unit_name IS NOT DISTINCT FROM u.unit_name"
+)
+
+ROLLOVER_CHANGE_SUMMARY_SQL = (
+    f"WITH {CLEAN_COVERS}, "
+    f"ro AS (SELECT list_state, 'county' AS level, new_record, unit_id FROM ({COUNTY_ROLLOVER_SQL}) "
+    f"UNION ALL SELECT list_state, 'cousub', new_record, unit_id FROM ({COUSUB_ROLLOVER_SQL}) "
+    f"UNION ALL SELECT list_state, 'place', new_record, unit_id FROM ({PLACE_ROLLOVER_SQL})), "
+    "files AS (SELECT DISTINCT list_state, 'county' AS level, GISJOIN_CTY AS gisjoin FROM cty "
+    "UNION SELECT DISTINCT list_state, 'cousub', GISJOIN_CS FROM cs "
+    "UNION SELECT DISTINCT list_state, 'place', GISJOIN_PL FROM pl), "
+    f"dr AS (SELECT * FROM ({DROPPED_RECORDS_SQL})), "
+    "pairs AS (SELECT DISTINCT list_state, level FROM files) "
+    "SELECT p.list_state, p.level, "
+    "(SELECT count(*) FROM ro WHERE ro.list_state IS NOT DISTINCT FROM p.list_state AND ro.level = p.level "
+    "AND new_record = ' ') AS kept, "
+    "(SELECT count(*) FROM ro WHERE ro.list_state IS NOT DISTINCT FROM p.list_state AND ro.level = p.level "
+    "AND new_record = '1') AS added, "
+    "(SELECT count(*) FROM dr JOIN files f ON f.level = dr.level AND f.gisjoin = dr.gisjoin "
+    "WHERE f.list_state IS NOT DISTINCT FROM p.list_state AND f.level = p.level) AS dropped, "
+    "(SELECT count(*) FROM ro WHERE ro.list_state IS NOT DISTINCT FROM p.list_state AND ro.level = p.level "
+    "AND unit_id <> ' ') AS covered FROM pairs p"
+)
