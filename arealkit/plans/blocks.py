@@ -19,6 +19,7 @@ from arealkit.functions.nulls import nan_ratio, safe_ratio, strict_sum
 from arealkit.operators import assign
 from arealkit.plans.atoms import assigned_atoms, load_units
 from arealkit.operators.totals import unit_totals
+from arealkit.plans.sql_common import ATOM_TOTALS, CLEAN_COVERS, UNITS, assignment, strict_sum as _ss
 from arealkit.sources.tables import read_table
 
 PART = ["STUSAB", "STATEA", "COUNTYA", "COUSUBA", "PLACEA"]
@@ -140,3 +141,53 @@ def population_compare(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("census_pop") == 0, F.lit(None).cast("double"))
         .otherwise(safe_ratio("acs_pop", "census_pop")).alias("ratio"),
     )
+
+
+# Reference SQL restating each job's rules, used by the tests.
+_XW = ("xw AS (SELECT county || replace(tract, '.', '') || block AS g, any_value(ur) AS ur "
+       "FROM ur_xwalk GROUP BY 1)")
+_BLOCK_ASG = f"WITH {CLEAN_COVERS}, {UNITS}, {assignment('census_blocks', 'GEOCODE', 'basg')}"
+
+BLOCK_UNIT_ASSIGNMENT_SQL = _BLOCK_ASG + " SELECT GEOCODE, STUSAB, unit_id, level FROM basg"
+
+
+def _side_sql(flag: str) -> str:
+    return (f"CASE WHEN count(*) FILTER (WHERE ur = '{flag}') = count(U7B001) FILTER (WHERE ur = '{flag}') "
+            f"THEN coalesce(sum(U7B001) FILTER (WHERE ur = '{flag}'), 0) END")
+
+
+URBAN_RURAL_PROFILE_SQL = (
+    _BLOCK_ASG + f", {_XW}, g AS (SELECT unit_id, STUSAB, {_side_sql('U')} AS urban20, "
+    f"{_side_sql('R')} AS rural20 FROM basg LEFT JOIN xw ON xw.g = basg.GEOCODE "
+    "WHERE unit_id IS NOT NULL GROUP BY unit_id, STUSAB) "
+    "SELECT unit_id, urban20, rural20, urban20 + rural20 AS pop20, "
+    "CASE WHEN urban20 IS NULL OR rural20 IS NULL THEN NULL WHEN urban20 + rural20 = 0 THEN 'NaN'::DOUBLE "
+    "ELSE urban20 / (urban20 + rural20) END AS prop_urban20, STUSAB FROM g"
+)
+
+UNIT_BLOCK_DENSITY_SQL = (
+    _BLOCK_ASG + f", {_XW} SELECT unit_id, level, count(*) AS n_blocks, "
+    "count(*) FILTER (WHERE U7B001 > 0) AS n_populated, "
+    f"{_ss('U7B001')} AS pop, count(*) FILTER (WHERE xw.g IS NULL) AS n_no_xwalk "
+    "FROM basg LEFT JOIN xw ON xw.g = basg.GEOCODE WHERE unit_id IS NOT NULL GROUP BY unit_id, level"
+)
+
+UNMATCHED_BLOCKS_REPORT_SQL = (
+    "WITH xk AS (SELECT county || replace(tract, '.', '') || block AS g, pop20 FROM ur_xwalk) "
+    f"SELECT STUSAB, 'block_only' AS side, count(*) AS n, {_ss('U7B001')} AS pop FROM census_blocks b "
+    "WHERE NOT EXISTS (SELECT 1 FROM xk WHERE xk.g = b.GEOCODE) GROUP BY STUSAB "
+    "UNION ALL SELECT * FROM (SELECT CAST(NULL AS VARCHAR) AS STUSAB, 'xwalk_only' AS side, count(*) AS n, "
+    f"{_ss('CAST(pop20 AS BIGINT)')} AS pop FROM xk "
+    "WHERE NOT EXISTS (SELECT 1 FROM census_blocks b WHERE b.GEOCODE = xk.g)) WHERE n > 0"
+)
+
+POPULATION_COMPARE_SQL = (
+    ATOM_TOTALS + f", {assignment('census_blocks', 'GEOCODE', 'basg')}, "
+    f"cp AS (SELECT unit_id, STUSAB, {_ss('U7B001')} AS census_pop FROM basg WHERE unit_id IS NOT NULL "
+    "GROUP BY unit_id, STUSAB), "
+    "ap AS (SELECT unit_id, STUSAB, totpop AS acs_pop FROM totals_all WHERE unit_id IS NOT NULL) "
+    "SELECT coalesce(ap.unit_id, cp.unit_id) AS unit_id, coalesce(ap.STUSAB, cp.STUSAB) AS STUSAB, "
+    "ap.acs_pop, cp.census_pop, CASE WHEN ap.acs_pop IS NULL OR cp.census_pop IS NULL OR cp.census_pop = 0 "
+    "THEN NULL ELSE ap.acs_pop / cp.census_pop END AS ratio "
+    "FROM ap FULL JOIN cp ON ap.unit_id = cp.unit_id AND ap.STUSAB = cp.STUSAB"
+)

@@ -18,9 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealkit.functions.headers import bin_name, column_code
+from arealkit.functions.headers import CASH_RENT_QUALIFIER, MONEY_PREFIX, bin_name, column_code
 from arealkit.operators import assign, families as fam, ipf, seeds, totals
 from arealkit.plans.atoms import load_atoms, load_units
+from arealkit.plans.sql_common import CLEAN_COVERS, UNITS, assignment, strict_sum as _ss
 from arealkit.session import run_output_dir
 from arealkit.sources import sinks
 from arealkit.sources.tables import read_table
@@ -319,3 +320,67 @@ def estimation_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ]
     return spark.createDataFrame(written, "output string, path string, rows bigint")
 
+
+
+# Reference SQL restating each job's rules, used by the tests.
+def _first_removed(expr: str, literal: str) -> str:
+    pos = f"strpos({expr}, '{literal}')"
+    return (f"CASE WHEN {pos} > 0 THEN substr({expr}, 1, {pos} - 1) || substr({expr}, {pos} + {len(literal)}) "
+            f"ELSE {expr} END")
+
+
+_PREFIX_SQL = ("CASE substr(var_code, 1, 4) "
+               + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in MONEY_PREFIX.items()) + " ELSE '' END")
+
+HEADER_STANDARDISATION_SQL = (
+    "SELECT var_code, substr(var_code, 1, 4) || 'E' || substr(var_code, 5) AS column_code, "
+    "lower(replace(replace(replace("
+    + _first_removed(_first_removed("description", CASH_RENT_QUALIFIER), ":")
+    + f", ',', ''), '$', {_PREFIX_SQL}), ' ', '_')) AS name FROM var_dict"
+)
+
+
+def _family_case() -> str:
+    return "CASE " + " ".join(
+        f"WHEN bin IN ({', '.join(repr(b) for b in f.bins)}) THEN '{f.name}'" for f in fam.FAMILIES) + " END"
+
+
+_BIN_LIST = ", ".join(fam.ALL_BINS)
+
+COLUMN_CONTROLS_SQL = (
+    "WITH w AS (SELECT STUSAB, " + ", ".join(f"{_ss(b)} AS {b}" for b in fam.ALL_BINS)
+    + " FROM cousub_est GROUP BY STUSAB), "
+    f"l AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR bin IN ({_BIN_LIST}))) "
+    f"SELECT STUSAB, {_family_case()} AS family, bin, CAST(value AS BIGINT) AS value FROM l"
+)
+
+
+def _weight_of(b: str) -> str:
+    return next(f.weight for f in fam.FAMILIES if b in f.bins)
+
+
+SEED_ESTIMATES_SQL = (
+    f"WITH {CLEAN_COVERS}, {UNITS}, "
+    f"cst AS (SELECT STATEA, COUNTYA, COUSUBA, {_ss('totpop')} AS t, {_ss('hh')} AS h FROM geo_atoms GROUP BY ALL), "
+    "sh AS (SELECT a.*, CASE WHEN a.totpop IS NULL OR cst.t IS NULL THEN NULL WHEN cst.t = 0 THEN 0.0 "
+    "ELSE a.totpop / cst.t END AS perc_totpop, CASE WHEN a.hh IS NULL OR cst.h IS NULL THEN NULL "
+    "WHEN cst.h = 0 THEN 0.0 ELSE a.hh / cst.h END AS perc_hh FROM geo_atoms a "
+    "JOIN cst USING (STATEA, COUNTYA, COUSUBA)), "
+    f"{assignment('sh', 'GISJOIN', 'asg')}, "
+    "aseed AS (SELECT a.STUSAB, a.unit_id, "
+    + ", ".join(f"{_ss(f'a.{_weight_of(b)} * e.{b}')} AS {b}" for b in fam.ALL_BINS)
+    + " FROM asg a LEFT JOIN cousub_est e ON e.STATEA = a.STATEA AND e.COUNTYA = a.COUNTYA "
+    "AND e.COUSUBA = a.COUSUBA GROUP BY a.STUSAB, a.unit_id), "
+    "pu AS (SELECT DISTINCT statea, placea, unit_id FROM units WHERE level = 'place'), "
+    "st AS (SELECT DISTINCT STATEA, STUSAB FROM (SELECT STATEA, STUSAB FROM geo_atoms UNION ALL "
+    "SELECT STATEA, STUSAB FROM cousub_est UNION ALL SELECT STATEA, STUSAB FROM place_est) "
+    "WHERE STATEA IS NOT NULL AND STUSAB IS NOT NULL), "
+    "pseed AS (SELECT st.STUSAB, pu.unit_id, "
+    + ", ".join(f"CAST({_ss(f'p.{b}')} AS DOUBLE) AS {b}" for b in fam.ALL_BINS)
+    + " FROM pu LEFT JOIN st ON st.STATEA = pu.statea LEFT JOIN place_est p ON p.STATEA = pu.statea "
+    "AND p.PLACEA = pu.placea GROUP BY st.STUSAB, pu.unit_id), "
+    "seeds AS (SELECT * FROM aseed a WHERE NOT EXISTS (SELECT 1 FROM pseed p WHERE p.STUSAB IS NOT DISTINCT FROM "
+    "a.STUSAB AND p.unit_id = a.unit_id) UNION ALL SELECT * FROM pseed), "
+    f"l AS (SELECT * FROM seeds UNPIVOT INCLUDE NULLS (value FOR bin IN ({_BIN_LIST}))) "
+    f"SELECT STUSAB, {_family_case()} AS family, unit_id, bin, CAST(value AS DOUBLE) AS value FROM l"
+)

@@ -51,3 +51,22 @@ COVERAGE_CASES = [
 def test_coverage_job_matches_reference_sql(spark, tiny_dir, odd_dir, job, sql, which):
     d = tiny_dir if which == "tiny" else odd_dir
     assert_same_rows(job(spark, d), sql, d)
+
+
+ESTIMATE_CASES = [
+    (blocks.block_unit_assignment, blocks.BLOCK_UNIT_ASSIGNMENT_SQL),
+    (blocks.urban_rural_profile, blocks.URBAN_RURAL_PROFILE_SQL),
+    (blocks.unit_block_density, blocks.UNIT_BLOCK_DENSITY_SQL),
+    (blocks.unmatched_blocks_report, blocks.UNMATCHED_BLOCKS_REPORT_SQL),
+    (blocks.population_compare, blocks.POPULATION_COMPARE_SQL),
+    (estimates.header_standardisation, estimates.HEADER_STANDARDISATION_SQL),
+    (estimates.column_controls, estimates.COLUMN_CONTROLS_SQL),
+    (estimates.seed_estimates, estimates.SEED_ESTIMATES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ESTIMATE_CASES, ids=[c[0].__name__ for c in ESTIMATE_CASES])
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_estimate_job_matches_reference_sql(spark, tiny_dir, odd_dir, job, sql, which):
+    d = tiny_dir if which == "tiny" else odd_dir
+    assert_same_rows(job(spark, d), sql, d)
