@@ -28,14 +28,14 @@ _NO_PLACE_KEY = ""
 
 
 def unit_lookup(units: DataFrame) -> DataFrame:
-    """``(level, STATEA, _k2, _k3, unit_id)`` for all coverage memberships."""
-    return units.select(
-        "level",
-        F.col("statea").alias("STATEA"),
-        F.when(F.col("level") == "place", F.col("placea")).otherwise(F.col("countya")).alias("_k2"),
-        F.when(F.col("level") == "cousub", F.col("cousuba")).otherwise(F.lit("")).alias("_k3"),
+    """``(level, STATEA, _k2, _k3, unit_id)``, one row per distinct (level, key, unit)."""
+    return units.selectExpr(
+        "level", "gisjoin",
+        "statea AS STATEA",
+        "CASE WHEN level = 'place' THEN placea ELSE countya END AS _k2",
+        "CASE WHEN level = 'cousub' THEN cousuba ELSE '' END AS _k3",
         "unit_id",
-    )
+    ).distinct().drop("gisjoin")
 
 
 def assign_units(parts: DataFrame, units: DataFrame) -> DataFrame:
@@ -44,38 +44,24 @@ def assign_units(parts: DataFrame, units: DataFrame) -> DataFrame:
     ``parts`` needs ``STATEA, COUNTYA, COUSUBA, PLACEA``; ``units`` is the
     membership relation from :func:`arealkit.sources.coverage.unit_rows`.
     """
-    pl_keys = (
-        units.where(F.col("level") == "place")
-        .select(F.col("statea").alias("STATEA"), F.col("placea").alias("PLACEA"))
-        .distinct()
-        .withColumn("_has_place", F.lit(True))
-    )
-    cs_keys = (
-        units.where(F.col("level") == "cousub")
-        .select(F.col("statea").alias("STATEA"), F.col("countya").alias("COUNTYA"),
-                F.col("cousuba").alias("COUSUBA"))
-        .distinct()
-        .withColumn("_has_cousub", F.lit(True))
-    )
-    ct_keys = (
-        units.where(F.col("level") == "county")
-        .select(F.col("statea").alias("STATEA"), F.col("countya").alias("COUNTYA"))
-        .distinct()
-        .withColumn("_has_county", F.lit(True))
-    )
-    level = (
-        F.when(F.col("_has_place"), F.lit("place"))
-        .when(F.col("_has_cousub"), F.lit("cousub"))
-        .when(F.col("_has_county"), F.lit("county"))
-    )
+    pl_keys = units.where("level = 'place'").selectExpr(
+        "statea AS STATEA", "placea AS PLACEA").distinct().selectExpr("*", "true AS _has_place")
+    cs_keys = units.where("level = 'cousub'").selectExpr(
+        "statea AS STATEA", "countya AS COUNTYA", "cousuba AS COUSUBA").distinct().selectExpr(
+        "*", "true AS _has_cousub")
+    ct_keys = units.where("level = 'county'").selectExpr(
+        "statea AS STATEA", "countya AS COUNTYA").distinct().selectExpr("*", "true AS _has_county")
     flagged = (
         parts.join(pl_keys, ["STATEA", "PLACEA"], "left")
         .join(cs_keys, ["STATEA", "COUNTYA", "COUSUBA"], "left")
         .join(ct_keys, ["STATEA", "COUNTYA"], "left")
-        .withColumn("level", level)
-        .withColumn("_k2", F.when(F.col("level") == "place", F.col("PLACEA")).otherwise(F.col("COUNTYA")))
-        .withColumn("_k3", F.when(F.col("level") == "cousub", F.col("COUSUBA")).otherwise(F.lit("")))
-        .drop("_has_place", "_has_cousub", "_has_county")
+        .selectExpr(
+            *[f"`{c}`" for c in parts.columns],
+            "CASE WHEN _has_place THEN 'place' WHEN _has_cousub THEN 'cousub' "
+            "WHEN _has_county THEN 'county' END AS level",
+            "CASE WHEN _has_place THEN PLACEA ELSE COUNTYA END AS _k2",
+            "CASE WHEN _has_place IS NULL AND _has_cousub THEN COUSUBA ELSE '' END AS _k3",
+        )
     )
     return flagged.join(unit_lookup(units), ["level", "STATEA", "_k2", "_k3"], "left").drop("_k2", "_k3")
 

@@ -35,6 +35,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,7 +170,9 @@ def fit(spark: SparkSession, rows: DataFrame, col_controls: DataFrame,
     A problem is fitted only when every seed and margin is present, every row
     has a margin, and the row margins sum exactly to the column margins.
     """
-    rows = rows.checkpoint(eager=True)
+    # Rows are read once per pass; keep them cached (their lineage is short:
+    # the checkpointed seeds plus a join, so a lost block is cheap to rebuild).
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     summary = problem_summary(rows, col_controls).collect()
 
     # Driver-side state: one factor vector per problem (bounded by states x families).

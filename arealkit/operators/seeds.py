@@ -6,10 +6,15 @@ cousub parts gets, for every bin, the sum over its atoms of
 place counts summed over its listed places (its other parts are dropped, as
 the place figures are the better estimate for such units).
 
-Plan shape: the products are formed on wide atom rows (one row per atom and
-unit, one column per bin) and summed with one grouped aggregation per
-(state, unit), planned as a partial aggregation.  Only the small per-unit
-result is turned into long form.
+Plan shape:
+
+* shares are first summed per (unit, cousub): ``sum_a share_a x bin_c`` equals
+  ``bin_c x sum_a share_a`` within one cousub, so the atoms are reduced to one
+  row per unit and cousub before any bin is touched (strict sums keep the
+  null behaviour: a null share or bin still nulls the total);
+* each (unit, cousub) row is joined to its cousub's bins and exploded into
+  one cell per bin, then summed per (state, unit, bin) with a small strict
+  aggregate that Spark combines on the map side.
 
 Margins: column controls are state sums of each bin over all cousub rows
 (the sentinel cousubs included); row controls are unit totals.
@@ -21,9 +26,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealkit.functions.nulls import strict_sum
-from arealkit.operators.families import ALL_BINS, FAMILIES, Family
+from arealkit.operators.families import FAMILIES, Family
 
 COUSUB_KEY = ["STATEA", "COUNTYA", "COUSUBA"]
+CELL = ["family", "bin", "pos"]
+
+# Share weights used by the families, summed per (unit, cousub).
+WEIGHTS = tuple(sorted({f.weight for f in FAMILIES}))
+
+
+def _bins(families) -> list[str]:
+    return [b for f in families for b in f.bins]
+
+
+def _cells(value_sql, families) -> str:
+    """SQL generator exploding one row into ``(family, bin, pos, v)`` cells, one per bin.
+
+    Written as one ``stack`` expression string: it is parsed once on the JVM
+    side instead of being assembled from hundreds of small column objects.
+    """
+    parts = []
+    for f in families:
+        for i, b in enumerate(f.bins):
+            parts += [f"'{f.name}'", f"'{b}'", str(i), f"CAST({value_sql(f, b)} AS DOUBLE)"]
+    return f"stack({len(parts) // 4}, {', '.join(parts)}) AS (family, bin, pos, v)"
 
 
 def state_lookup(*tables: DataFrame) -> DataFrame:
@@ -39,89 +65,79 @@ def state_lookup(*tables: DataFrame) -> DataFrame:
     return pairs.where(F.col("STATEA").isNotNull() & F.col("STUSAB").isNotNull()).distinct()
 
 
-def _family_weight(bin_code: str) -> str:
-    for fam in FAMILIES:
-        if bin_code in fam.bins:
-            return fam.weight
-    raise KeyError(bin_code)
-
-
-def atom_seed_wide(assigned_shares: DataFrame, cousub_est: DataFrame, bins=ALL_BINS) -> DataFrame:
-    """Down-weighted cousub bins summed per ``(STUSAB, unit_id)``, one column per bin.
+def atom_seed(assigned_shares: DataFrame, cousub_est: DataFrame, families=FAMILIES) -> DataFrame:
+    """Down-weighted cousub bins per ``(STUSAB, unit_id, family, bin, pos)``.
 
     ``assigned_shares`` holds one row per atom and unit with the share
     weights.  A missing cousub row or a null share or bin makes the sum null.
     """
-    est = cousub_est.select(*COUSUB_KEY, *bins)
-    joined = assigned_shares.join(est, COUSUB_KEY, "left")
-    return joined.groupBy("STUSAB", "unit_id").agg(
-        *[strict_sum(F.col(_family_weight(b)) * F.col(b)).alias(b) for b in bins])
+    pairs = assigned_shares.groupBy("STUSAB", "unit_id", *COUSUB_KEY).agg(
+        *[strict_sum(w).alias(w) for w in WEIGHTS])
+    est = cousub_est.select(*COUSUB_KEY, *_bins(families))
+    joined = pairs.join(est, COUSUB_KEY, "left")
+    cells = joined.selectExpr("STUSAB", "unit_id", _cells(lambda f, b: f"`{f.weight}` * `{b}`", families))
+    return cells.groupBy("STUSAB", "unit_id", "family", "bin", "pos").agg(strict_sum("v").alias("value"))
 
 
-def place_seed_wide(place_units: DataFrame, place_est: DataFrame, states: DataFrame,
-                    bins=ALL_BINS) -> DataFrame:
-    """Direct place bins summed per place-list unit, one column per bin.
+def place_seed(place_units: DataFrame, place_est: DataFrame, states: DataFrame, families=FAMILIES) -> DataFrame:
+    """Direct place bins summed per place-list unit and bin.
 
     ``place_units`` is ``(statea, placea, unit_id)``, one row per listed place
     and unit.  A listed place without a place row gives null bins, so the
     unit's sum is null rather than silently short.
     """
-    est = place_est.select(F.col("STATEA").alias("statea"), F.col("PLACEA").alias("placea"), *bins)
+    est = place_est.select(F.col("STATEA").alias("statea"), F.col("PLACEA").alias("placea"), *_bins(families))
     st = F.broadcast(states.select(F.col("STATEA").alias("statea"), "STUSAB"))
     joined = place_units.join(st, "statea", "left").join(est, ["statea", "placea"], "left")
-    return joined.groupBy("STUSAB", "unit_id").agg(*[strict_sum(b).alias(b) for b in bins])
+    cells = joined.selectExpr("STUSAB", "unit_id", _cells(lambda f, b: f"`{b}`", families))
+    return cells.groupBy("STUSAB", "unit_id", "family", "bin", "pos").agg(strict_sum("v").alias("value"))
 
 
-def seed_wide(atom_seeds: DataFrame, place_seeds: DataFrame) -> DataFrame:
-    """Atom-based seeds with place-list units replaced by their direct place sums."""
-    kept = atom_seeds.join(place_seeds.select("STUSAB", "unit_id"), ["STUSAB", "unit_id"], "left_anti")
-    return kept.unionByName(place_seeds)
-
+def seed_cells(atom_seeds: DataFrame, place_seeds: DataFrame) -> DataFrame:
+    """Atom-based seeds with place-list units replaced by their direct place sums.
 
-def to_long(wide: DataFrame, ids: list[str], families=FAMILIES, value_name: str = "value") -> DataFrame:
-    """Wide bin columns to ``(ids..., family, bin, value)`` rows."""
-    cells = [
-        F.struct(F.lit(f.name).alias("family"), F.lit(b).alias("bin"), F.col(b).cast("double").alias(value_name))
-        for f in families for b in f.bins
-    ]
-    return wide.select(*ids, F.explode(F.array(*cells)).alias("_c")).select(
-        *ids, "_c.family", "_c.bin", f"_c.{value_name}")
+    The anti join keeps the null unit (the uncovered remainder): a null key
+    never matches.
+    """
+    place_units = place_seeds.select("STUSAB", "unit_id").distinct()
+    kept = atom_seeds.join(place_units, ["STUSAB", "unit_id"], "left_anti")
+    return kept.unionByName(place_seeds)
 
 
-def column_controls_wide(cousub_est: DataFrame, bins=ALL_BINS) -> DataFrame:
-    """State sums of every bin over all cousub rows (strict), one column per bin."""
-    return cousub_est.groupBy("STUSAB").agg(*[strict_sum(b).alias(b) for b in bins])
+def column_control_cells(cousub_est: DataFrame, families=FAMILIES) -> DataFrame:
+    """State sums of every bin over all cousub rows (strict): ``(STUSAB, family, bin, pos, value)``."""
+    cells = cousub_est.selectExpr("STUSAB", _cells(lambda f, b: f"`{b}`", families))
+    return cells.groupBy("STUSAB", "family", "bin", "pos").agg(strict_sum("v").alias("value"))
 
 
 def column_controls(cousub_est: DataFrame, families=FAMILIES) -> DataFrame:
     """Column margins ``(STUSAB, family, bin, value)`` as bigint."""
-    bins = tuple(b for f in families for b in f.bins)
-    wide = column_controls_wide(cousub_est, bins)
-    cells = [
-        F.struct(F.lit(f.name).alias("family"), F.lit(b).alias("bin"), F.col(b).alias("value"))
-        for f in families for b in f.bins
-    ]
-    return wide.select("STUSAB", F.explode(F.array(*cells)).alias("_c")).select(
-        "STUSAB", "_c.family", "_c.bin", F.col("_c.value").cast("bigint").alias("value"))
+    return column_control_cells(cousub_est, families).select(
+        "STUSAB", "family", "bin", F.col("value").cast("bigint").alias("value"))
+
+
+def _ordered_values(value_col: str = "value") -> F.Column:
+    """Values of a bounded group (one family's bins) as an array in bin order."""
+    return F.transform(
+        F.array_sort(F.collect_list(F.struct(F.col("pos"), F.col(value_col).alias("v")))),
+        lambda s: s["v"])
 
 
-def family_rows(seeds_wide: DataFrame, families: tuple[Family, ...]) -> DataFrame:
+def family_rows(seeds: DataFrame, families: tuple[Family, ...]) -> DataFrame:
     """One row per (STUSAB, family, unit) with the family's seed bins as an array."""
-    rows = [
-        F.struct(F.lit(f.name).alias("family"),
-                 F.array(*[F.col(b).cast("double") for b in f.bins]).alias("seed"))
-        for f in families
-    ]
-    return seeds_wide.select("STUSAB", "unit_id", F.explode(F.array(*rows)).alias("_r")).select(
-        "STUSAB", "_r.family", "unit_id", "_r.seed")
+    names = [f.name for f in families]
+    return (
+        seeds.where(F.col("family").isin(*names))
+        .groupBy("STUSAB", "family", "unit_id")
+        .agg(_ordered_values().alias("seed"))
+    )
 
 
-def family_col_controls(col_wide: DataFrame, families: tuple[Family, ...]) -> DataFrame:
+def family_col_controls(col_cells: DataFrame, families: tuple[Family, ...]) -> DataFrame:
     """One row per (STUSAB, family) with the family's column margins as an array."""
-    rows = [
-        F.struct(F.lit(f.name).alias("family"),
-                 F.array(*[F.col(b).cast("double") for b in f.bins]).alias("col_control"))
-        for f in families
-    ]
-    return col_wide.select("STUSAB", F.explode(F.array(*rows)).alias("_r")).select(
-        "STUSAB", "_r.family", "_r.col_control")
+    names = [f.name for f in families]
+    return (
+        col_cells.where(F.col("family").isin(*names))
+        .groupBy("STUSAB", "family")
+        .agg(_ordered_values().alias("col_control"))
+    )

@@ -49,8 +49,8 @@ def bin_names(spark: SparkSession, data_dir: str) -> dict[str, str]:
 class Inputs:
     assigned: DataFrame      # atoms x units with share weights
     totals_all: DataFrame    # unit totals incl. the null unit
-    seeds_wide: DataFrame    # (STUSAB, unit_id, <bins>)
-    col_wide: DataFrame      # (STUSAB, <bins>)
+    seeds: DataFrame         # (STUSAB, unit_id, family, bin, pos, value)
+    col_cells: DataFrame     # (STUSAB, family, bin, pos, value)
 
 
 def estimation_inputs(spark: SparkSession, data_dir: str) -> Inputs:
@@ -60,24 +60,27 @@ def estimation_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     place_est = read_table(spark, data_dir, "place_est")
     shares = totals.share_weights(atoms)
     assigned = assign.assign_atoms(shares, units)
-    place_units = units.where(F.col("level") == "place").select("statea", "placea", "unit_id")
+    place_units = (
+        units.where(F.col("level") == "place").select("gisjoin", "statea", "placea", "unit_id")
+        .distinct().drop("gisjoin")
+    )
     states = seeds.state_lookup(atoms, cousub_est, place_est)
-    seeds_wide = seeds.seed_wide(
-        seeds.atom_seed_wide(assigned, cousub_est),
-        seeds.place_seed_wide(place_units, place_est, states),
+    seed_cells = seeds.seed_cells(
+        seeds.atom_seed(assigned, cousub_est),
+        seeds.place_seed(place_units, place_est, states),
     )
     return Inputs(
         assigned=assigned,
         totals_all=totals.unit_totals_all(assigned),
-        seeds_wide=seeds_wide,
-        col_wide=seeds.column_controls_wide(cousub_est),
+        seeds=seed_cells,
+        col_cells=seeds.column_control_cells(cousub_est),
     )
 
 
 def seed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed of every (state, family, unit, bin), null unit included."""
-    long = seeds.to_long(estimation_inputs(spark, data_dir).seeds_wide, ["STUSAB", "unit_id"])
-    return long.select("STUSAB", "family", "unit_id", "bin", "value")
+    cells = estimation_inputs(spark, data_dir).seeds
+    return cells.select("STUSAB", "family", "unit_id", "bin", "value")
 
 
 def column_controls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,20 +102,19 @@ def _with_controls(rows: DataFrame, controls: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_matched"), F.lit(False)).alias("has_control"))
 
 
-def _bin_of(pos: F.Column) -> F.Column:
-    """Bin code of a cell from its family and position."""
-    expr = F.lit(None).cast("string")
-    for f in fam.FAMILIES:
-        expr = F.when(F.col("family") == f.name, F.element_at(F.array(*[F.lit(b) for b in f.bins]), pos + 1)
-                      ).otherwise(expr)
-    return expr
+def _bin_of() -> F.Column:
+    """Bin code of a cell from its family and position (one SQL expression)."""
+    cases = " ".join(
+        f"WHEN family = '{f.name}' THEN element_at(array({', '.join(repr(b) for b in f.bins)}), pos + 1)"
+        for f in fam.FAMILIES)
+    return F.expr(f"CASE {cases} END")
 
 
 def _finish(cells: DataFrame) -> DataFrame:
     """Name bins and round the families that publish whole numbers."""
     rounded = [f.name for f in fam.FAMILIES if f.rounded]
     return cells.select(
-        "STUSAB", "family", "unit_id", _bin_of(F.col("pos")).alias("bin"),
+        "STUSAB", "family", "unit_id", _bin_of().alias("bin"),
         F.when(F.col("family").isin(*rounded), F.bround("value", 0)).otherwise(F.col("value")).alias("value"),
         "fitted",
     )
@@ -127,8 +129,11 @@ class Calibration:
 
 def calibrate(spark: SparkSession, inputs: Inputs) -> Calibration:
     """Two-stage calibration of all families."""
-    seeds_wide = inputs.seeds_wide.checkpoint(eager=True)
-    col_wide = inputs.col_wide
+    # The seeds are the expensive input shared by both stages: write them to
+    # the checkpoint folder once so neither stage recomputes them and an
+    # executor lost during the fit does not send the job back to the atoms.
+    seed_cells = inputs.seeds.checkpoint(eager=True)
+    col_cells = inputs.col_cells
 
     margins = inputs.totals_all.select(
         "STUSAB", "unit_id",
@@ -139,8 +144,8 @@ def calibrate(spark: SparkSession, inputs: Inputs) -> Calibration:
     ).select("STUSAB", "_m.family", "unit_id", "_m.row_control")
     stage1 = ipf.fit(
         spark,
-        _with_controls(seeds.family_rows(seeds_wide, fam.FIRST_STAGE), margins),
-        seeds.family_col_controls(col_wide, fam.FIRST_STAGE),
+        _with_controls(seeds.family_rows(seed_cells, fam.FIRST_STAGE), margins),
+        seeds.family_col_controls(col_cells, fam.FIRST_STAGE),
     )
     cells1 = _finish(stage1.cells)
 
@@ -153,8 +158,8 @@ def calibrate(spark: SparkSession, inputs: Inputs) -> Calibration:
     )
     stage2 = ipf.fit(
         spark,
-        _with_controls(seeds.family_rows(seeds_wide, fam.SECOND_STAGE), sex_margins),
-        seeds.family_col_controls(col_wide, fam.SECOND_STAGE),
+        _with_controls(seeds.family_rows(seed_cells, fam.SECOND_STAGE), sex_margins),
+        seeds.family_col_controls(col_cells, fam.SECOND_STAGE),
     )
     return Calibration(
         cells=cells1.unionByName(_finish(stage2.cells)),

@@ -22,8 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arealkit.functions.codes import key_county, key_cousub, key_place, key_state
-from arealkit.functions.nulls import clean_text
 from arealkit.sources.tables import read_table
 
 LEVELS = ("county", "cousub", "place")
@@ -58,12 +56,22 @@ NORMALISED_SCHEMA = T.StructType(
 )
 
 
+def _clean_sql(name: str) -> str:
+    c = f"`{name}`"
+    return f"CASE WHEN trim({c}) IN ('', 'NA') THEN NULL ELSE trim({c}) END AS {c}"
+
+
 def clean_all_text(df: DataFrame) -> DataFrame:
-    """Trim every string column and map blank tokens to null."""
-    return df.select(
-        *[clean_text(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
-          for f in df.schema.fields]
-    )
+    """Trim every string column and map blank tokens to null.
+
+    Built as one projection of SQL expressions, the same rule as
+    :func:`arealkit.functions.nulls.clean_text`, so a wide list is cleaned
+    with a single plan step.
+    """
+    return df.selectExpr(*[
+        _clean_sql(f.name) if isinstance(f.dataType, T.StringType) else f"`{f.name}`"
+        for f in df.schema.fields
+    ])
 
 
 def read_coverage(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
@@ -93,30 +101,28 @@ def read_coverage_csv(spark: SparkSession, folder: str, level: str) -> DataFrame
 
 
 def coverage_rows(raw: DataFrame, level: str) -> DataFrame:
-    """Normalise one cleaned coverage list to the shared long layout."""
-    key = F.col(KEY_COLUMN[level])
-    none = F.lit(None).cast("string")
-    countya = key_county(key) if level in ("county", "cousub") else none
-    cousuba = key_cousub(key) if level == "cousub" else none
-    placea = key_place(key) if level == "place" else none
-    return raw.select(
-        F.lit(level).alias("level"),
-        key.alias("gisjoin"),
-        key_state(key).alias("statea"),
-        countya.alias("countya"),
-        cousuba.alias("cousuba"),
-        placea.alias("placea"),
-        F.col(NAME_COLUMN[level]).alias("name"),
-        (F.col("NAME_CTY") if level == "cousub" else none).alias("county_name"),
-        F.col("unit_id"),
-        F.col("unit_name"),
-        F.col("notes"),
-        F.col("new_record"),
-        F.col("list_state"),
-        F.col("STATEA").alias("own_statea"),
-        (F.col("COUNTYA") if level in ("county", "cousub") else none).alias("own_countya"),
-        (F.col("COUSUB") if level == "cousub" else none).alias("own_cousuba"),
-        (F.col("PLACE") if level == "place" else none).alias("own_placea"),
+    """Normalise one cleaned coverage list to the shared long layout.
+
+    Codes are parsed from the key: state 2-3, county 5-7, cousub 9-13,
+    place 5-9 (see :mod:`arealkit.functions.codes`).
+    """
+    key = f"`{KEY_COLUMN[level]}`"
+    none = "CAST(NULL AS STRING)"
+    county = f"substring({key}, 5, 3)" if level in ("county", "cousub") else none
+    return raw.selectExpr(
+        f"'{level}' AS level",
+        f"{key} AS gisjoin",
+        f"substring({key}, 2, 2) AS statea",
+        f"{county} AS countya",
+        f"{'substring(' + key + ', 9, 5)' if level == 'cousub' else none} AS cousuba",
+        f"{'substring(' + key + ', 5, 5)' if level == 'place' else none} AS placea",
+        f"`{NAME_COLUMN[level]}` AS name",
+        f"{'NAME_CTY' if level == 'cousub' else none} AS county_name",
+        "unit_id", "unit_name", "notes", "new_record", "list_state",
+        "STATEA AS own_statea",
+        f"{'COUNTYA' if level in ('county', 'cousub') else none} AS own_countya",
+        f"{'COUSUB' if level == 'cousub' else none} AS own_cousuba",
+        f"{'PLACE' if level == 'place' else none} AS own_placea",
     )
 
 
@@ -127,13 +133,12 @@ def coverage_long(spark: SparkSession, data_dir: str, levels=LEVELS) -> DataFram
 
 
 def unit_rows(cov: DataFrame) -> DataFrame:
-    """Coverage rows that name a unit, one per distinct (level, key, unit).
+    """Coverage rows that name a unit: the membership relation used for assignment.
 
-    This is the membership relation used for assignment: a geography listed
-    twice for the same unit counts once, listed for two units counts for both.
+    Repeats are not removed here; each consumer removes them on the columns
+    it needs, so every key set costs one shuffle instead of two.  A
+    geography listed twice for the same unit counts once, listed for two
+    units counts for both.
     """
-    return (
-        cov.where(F.col("unit_id").isNotNull())
-        .select("level", "gisjoin", "statea", "countya", "cousuba", "placea", "unit_id")
-        .dropDuplicates(["level", "gisjoin", "unit_id"])
-    )
+    return cov.where(F.col("unit_id").isNotNull()).select(
+        "level", "gisjoin", "statea", "countya", "cousuba", "placea", "unit_id")
