@@ -47,14 +47,6 @@ ZERO_REPLACEMENT = 0.001
 
 PROBLEM = ["STUSAB", "family"]
 
-_FACTOR_SCHEMA = T.StructType([
-    T.StructField("STUSAB", T.StringType()),
-    T.StructField("family", T.StringType()),
-    T.StructField("b_cur", T.ArrayType(T.DoubleType())),
-    T.StructField("b_prev", T.ArrayType(T.DoubleType())),
-    T.StructField("pass_no", T.IntegerType()),
-])
-
 _FINAL_SCHEMA = T.StructType([
     T.StructField("STUSAB", T.StringType()),
     T.StructField("family", T.StringType()),
@@ -140,14 +132,33 @@ def problem_summary(rows: DataFrame, col_controls: DataFrame) -> DataFrame:
     )
 
 
-def _pass(prepared: DataFrame, factors: DataFrame) -> list:
+def _double_array_sql(values) -> str:
+    # repr() of a float round-trips exactly; the D suffix makes it a double literal.
+    return "array(" + ", ".join(f"{float(v)!r}D" for v in values) + ")"
+
+
+def _factor_map_sql(factor_rows) -> str:
+    """Literal map ``problem -> (b_cur, b_prev)`` for the active problems.
+
+    The map holds one short vector pair per problem (bounded by states x
+    families, never by data volume), so it travels inside the plan and the
+    pass needs no broadcast job of its own.
+    """
+    entries = []
+    for stusab, fam, b_cur, b_prev in factor_rows:
+        key = f"'{stusab}|{fam}'"
+        entries.append(f"{key}, named_struct('c', {_double_array_sql(b_cur)}, 'p', {_double_array_sql(b_prev)})")
+    return "map(" + ", ".join(entries) + ")"
+
+
+def _pass(prepared: DataFrame, factor_rows, pass_no: int) -> list:
     """One pass over the rows of the active problems; returns per-problem sums."""
-    j = prepared.join(F.broadcast(factors), PROBLEM)
-    first = F.col("pass_no") == 1
-    a_cur = F.when(first, F.lit(1.0)).otherwise(F.col("R") / _dot(F.col("s"), F.col("b_cur")))
-    a_prev = F.when(F.col("pass_no") <= 2, F.lit(1.0)).otherwise(F.col("R") / _dot(F.col("s"), F.col("b_prev")))
-    j = j.select(*PROBLEM, "s", a_cur.alias("a_cur"), a_prev.alias("a_prev"), "pass_no")
-    row_dev = F.when(F.col("pass_no") == 1, F.lit(0.0)).otherwise(F.abs(1 - F.col("a_cur") / F.col("a_prev")))
+    f = F.expr(_factor_map_sql(factor_rows))[F.concat_ws("|", F.col("STUSAB"), F.col("family"))]
+    j = prepared.select(*PROBLEM, "s", "R", f.alias("_f")).where(F.col("_f").isNotNull())
+    a_cur = F.lit(1.0) if pass_no == 1 else F.col("R") / _dot(F.col("s"), F.col("_f.c"))
+    a_prev = F.lit(1.0) if pass_no <= 2 else F.col("R") / _dot(F.col("s"), F.col("_f.p"))
+    j = j.select(*PROBLEM, "s", a_cur.alias("a_cur"), a_prev.alias("a_prev"))
+    row_dev = F.lit(0.0) if pass_no == 1 else F.abs(1 - F.col("a_cur") / F.col("a_prev"))
     items = F.concat(
         F.array(F.struct(F.lit(-1).alias("pos"), row_dev.alias("v"))),
         F.transform("s", lambda x, i: F.struct(i.alias("pos"), (x * F.col("a_cur")).alias("v"))),
@@ -200,10 +211,9 @@ def fit(spark: SparkSession, rows: DataFrame, col_controls: DataFrame,
         for (stusab, fam), st in active:
             b_cur = st["b"][-1]
             b_prev = st["b"][-2] if len(st["b"]) > 1 else b_cur
-            factor_rows.append((stusab, fam, b_cur.tolist(), b_prev.tolist(), pass_no))
-        factors = spark.createDataFrame(factor_rows, _FACTOR_SCHEMA)
+            factor_rows.append((stusab, fam, b_cur.tolist(), b_prev.tolist()))
         sums = {}
-        for r in _pass(prepared, factors):
+        for r in _pass(prepared, factor_rows, pass_no):
             sums.setdefault((r["STUSAB"], r["family"]), {})[r["pos"]] = r["v"]
         for key, st in active:
             got = sums.get(key, {})

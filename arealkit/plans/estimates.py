@@ -22,7 +22,7 @@ from arealkit.functions.headers import CASH_RENT_QUALIFIER, MONEY_PREFIX, bin_na
 from arealkit.operators import assign, families as fam, ipf, seeds, totals
 from arealkit.plans.atoms import load_atoms, load_units
 from arealkit.plans.sql_common import CLEAN_COVERS, UNITS, assignment, strict_sum as _ss
-from arealkit.session import run_output_dir
+from arealkit.session import run_output_dir, stage
 from arealkit.sources import sinks
 from arealkit.sources.tables import read_table
 
@@ -59,7 +59,8 @@ def estimation_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     cousub_est = read_table(spark, data_dir, "cousub_est")
     place_est = read_table(spark, data_dir, "place_est")
     shares = totals.share_weights(atoms)
-    assigned = assign.assign_atoms(shares, units)
+    # Seeds, margins and reports all start from the assigned atoms: stage them once.
+    assigned = stage(assign.assign_atoms(shares, units), "assigned-atoms")
     place_units = (
         units.where(F.col("level") == "place").select("gisjoin", "statea", "placea", "unit_id")
         .distinct().drop("gisjoin")
@@ -129,10 +130,10 @@ class Calibration:
 
 def calibrate(spark: SparkSession, inputs: Inputs) -> Calibration:
     """Two-stage calibration of all families."""
-    # The seeds are the expensive input shared by both stages: write them to
-    # the checkpoint folder once so neither stage recomputes them and an
-    # executor lost during the fit does not send the job back to the atoms.
-    seed_cells = inputs.seeds.checkpoint(eager=True)
+    # The seeds are shared by both stages: write them to the checkpoint folder
+    # once so neither stage recomputes them and an executor lost during the
+    # fit does not send the job back to the atoms.
+    seed_cells = stage(inputs.seeds, "seeds")
     col_cells = inputs.col_cells
 
     margins = inputs.totals_all.select(

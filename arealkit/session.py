@@ -78,3 +78,18 @@ def run_output_dir(spark: SparkSession, out_dir: str | None = None) -> str:
         return configured
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"run-{uuid.uuid4().hex[:12]}")
+
+
+def stage(df, name: str):
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
+
+    Used for intermediate results that several later steps read (assigned
+    atoms, seeds): they are computed once, the later plans start from a
+    plain file scan with real size statistics, and a lost executor does not
+    send the job back to the raw tables.  The folder is the shared one the
+    cluster names in ``spark.checkpoint.dir``.
+    """
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "stage", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
