@@ -1,0 +1 @@
+"""Column helpers: strict null arithmetic, geography codes and bin names."""

@@ -1,0 +1 @@
+"""DataFrame operators: assignment, totals, rollover, denominators, checks, seeds and IPF."""

@@ -1,0 +1 @@
+"""Jobs: each public function takes ``(spark, data_dir)`` and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Table readers, coverage-list cleaning and output sinks."""

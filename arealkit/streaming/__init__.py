@@ -1,0 +1,6 @@
+"""No streaming jobs.
+
+Coverage lists and survey extracts change once a year and every output is
+recomputed as a whole, so all jobs are batch jobs.  This package is kept so
+the layout matches the other arealkit packages; it defines nothing.
+"""
