@@ -42,3 +42,14 @@ FIRST_STAGE = (SEX, HHINC, VALUE, RENT)
 SECOND_STAGE = (MALE_AGE, FEMALE_AGE)
 
 ALL_BINS = tuple(b for f in FAMILIES for b in f.bins)
+
+
+def required(families) -> tuple[Family, ...]:
+    """Families that must be fitted to estimate ``families``, in run order.
+
+    An age family needs the sex fit, whose rounded values are its row margins.
+    """
+    names = {f.name for f in families}
+    if names & {f.name for f in SECOND_STAGE}:
+        names.add(SEX.name)
+    return tuple(f for f in FAMILIES if f.name in names)

@@ -26,10 +26,6 @@ from arealkit.session import run_output_dir, stage
 from arealkit.sources import sinks
 from arealkit.sources.tables import read_table
 
-# Row margin of each first-stage family: the unit total it is calibrated to.
-FIRST_STAGE_MARGIN = {f.name: f.row_control for f in fam.FIRST_STAGE}
-
-
 def header_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable bin name of every coded survey column, from the variable dictionary."""
     vd = read_table(spark, data_dir, "var_dict")
@@ -51,9 +47,16 @@ class Inputs:
     totals_all: DataFrame    # unit totals incl. the null unit
     seeds: DataFrame         # (STUSAB, unit_id, family, bin, pos, value)
     col_cells: DataFrame     # (STUSAB, family, bin, pos, value)
+    families: tuple          # families the seeds and margins cover
+
 
+def estimation_inputs(spark: SparkSession, data_dir: str, families=fam.FAMILIES) -> Inputs:
+    """Assigned atoms, unit totals, seeds and column margins for ``families``.
 
-def estimation_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    Seeds and margins are built only for the bins of the requested families
+    (plus the sex family when an age family is requested).
+    """
+    wanted = fam.required(families)
     atoms = load_atoms(spark, data_dir)
     units = load_units(spark, data_dir)
     cousub_est = read_table(spark, data_dir, "cousub_est")
@@ -67,14 +70,15 @@ def estimation_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     )
     states = seeds.state_lookup(atoms, cousub_est, place_est)
     seed_cells = seeds.seed_cells(
-        seeds.atom_seed(assigned, cousub_est),
-        seeds.place_seed(place_units, place_est, states),
+        seeds.atom_seed(assigned, cousub_est, wanted),
+        seeds.place_seed(place_units, place_est, states, wanted),
     )
     return Inputs(
         assigned=assigned,
         totals_all=totals.unit_totals_all(assigned),
         seeds=seed_cells,
-        col_cells=seeds.column_control_cells(cousub_est),
+        col_cells=seeds.column_control_cells(cousub_est, wanted),
+        families=wanted,
     )
 
 
@@ -128,44 +132,61 @@ class Calibration:
     diagnostics: DataFrame
 
 
-def calibrate(spark: SparkSession, inputs: Inputs) -> Calibration:
-    """Two-stage calibration of all families."""
-    # The seeds are shared by both stages: write them to the checkpoint folder
-    # once so neither stage recomputes them and an executor lost during the
+def calibrate(spark: SparkSession, inputs: Inputs, families=None) -> Calibration:
+    """Two-stage calibration of ``families`` (default: all families of ``inputs``).
+
+    The age families are fitted to the rounded sex estimates, so when they
+    are wanted the sex family is fitted alone first; the other unit-margin
+    families do not depend on it and share the passes of the second fit.
+    """
+    wanted = fam.required(families if families is not None else inputs.families)
+    missing = [f.name for f in wanted if f not in inputs.families]
+    if missing:
+        raise ValueError(f"estimation inputs lack the families {missing}")
+    # The seeds are shared by both fits: write them to the checkpoint folder
+    # once so neither fit recomputes them and an executor lost during the
     # fit does not send the job back to the atoms.
     seed_cells = stage(inputs.seeds, "seeds")
     col_cells = inputs.col_cells
 
-    margins = inputs.totals_all.select(
-        "STUSAB", "unit_id",
-        F.explode(F.array(*[
-            F.struct(F.lit(name).alias("family"), F.col(col).cast("double").alias("row_control"))
-            for name, col in FIRST_STAGE_MARGIN.items()
-        ])).alias("_m"),
-    ).select("STUSAB", "_m.family", "unit_id", "_m.row_control")
-    stage1 = ipf.fit(
-        spark,
-        _with_controls(seeds.family_rows(seed_cells, fam.FIRST_STAGE), margins),
-        seeds.family_col_controls(col_cells, fam.FIRST_STAGE),
-    )
-    cells1 = _finish(stage1.cells)
-
-    # Rounded sex estimates are the row margins of the age families.
-    sex_margins = cells1.where(F.col("family") == fam.SEX.name).select(
-        "STUSAB", "unit_id",
-        F.when(F.col("bin") == fam.SEX.bins[0], F.lit(fam.MALE_AGE.name))
-        .otherwise(F.lit(fam.FEMALE_AGE.name)).alias("family"),
-        F.col("value").alias("row_control"),
-    )
-    stage2 = ipf.fit(
-        spark,
-        _with_controls(seeds.family_rows(seed_cells, fam.SECOND_STAGE), sex_margins),
-        seeds.family_col_controls(col_cells, fam.SECOND_STAGE),
-    )
+    def unit_margin_rows(families_):
+        margins = inputs.totals_all.select(
+            "STUSAB", "unit_id",
+            F.explode(F.array(*[
+                F.struct(F.lit(f.name).alias("family"), F.col(f.row_control).cast("double").alias("row_control"))
+                for f in families_
+            ])).alias("_m"),
+        ).select("STUSAB", "_m.family", "unit_id", "_m.row_control")
+        return _with_controls(seeds.family_rows(seed_cells, families_), margins)
+
+    first = tuple(f for f in fam.FIRST_STAGE if f in wanted)
+    second = tuple(f for f in fam.SECOND_STAGE if f in wanted)
+    lead = (fam.SEX,) if second else first
+    rest = tuple(f for f in first if f not in lead)
+
+    fit1 = ipf.fit(spark, unit_margin_rows(lead), seeds.family_col_controls(col_cells, lead))
+    cells1 = _finish(fit1.cells)
+    if not (second or rest):
+        return Calibration(cells=cells1, gate=fit1.gate, diagnostics=fit1.diagnostics)
+
+    rows2 = []
+    if rest:
+        rows2.append(unit_margin_rows(rest))
+    if second:
+        # Rounded sex estimates are the row margins of the age families.
+        sex_margins = cells1.where(F.col("family") == fam.SEX.name).select(
+            "STUSAB", "unit_id",
+            F.when(F.col("bin") == fam.SEX.bins[0], F.lit(fam.MALE_AGE.name))
+            .otherwise(F.lit(fam.FEMALE_AGE.name)).alias("family"),
+            F.col("value").alias("row_control"),
+        )
+        rows2.append(_with_controls(seeds.family_rows(seed_cells, second), sex_margins))
+    union = rows2[0] if len(rows2) == 1 else rows2[0].unionByName(rows2[1])
+    fit2 = ipf.fit(spark, union, seeds.family_col_controls(col_cells, rest + second))
     return Calibration(
-        cells=cells1.unionByName(_finish(stage2.cells)),
-        gate=stage1.gate.unionByName(stage2.gate),
-        diagnostics=stage1.diagnostics.unionByName(stage2.diagnostics),
+        cells=cells1.unionByName(_finish(fit2.cells)),
+        gate=fit1.gate.unionByName(fit2.gate),
+        diagnostics=fit1.diagnostics.unionByName(fit2.diagnostics),
     )
 
 
@@ -199,7 +220,7 @@ def family_table(cells: DataFrame, family: fam.Family, names: dict[str, str]) ->
 
 
 def _family_estimates(spark: SparkSession, data_dir: str, family: fam.Family) -> DataFrame:
-    cal = calibrate(spark, estimation_inputs(spark, data_dir))
+    cal = calibrate(spark, estimation_inputs(spark, data_dir, (family,)))
     return family_table(cal.cells, family, bin_names(spark, data_dir))
 
 
@@ -239,8 +260,9 @@ def sexage_table(cells: DataFrame, names: dict[str, str]) -> DataFrame:
 
 def sexage_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population by sex and age bin of every unit, calibrated to the rounded sex estimates."""
-    cal = calibrate(spark, estimation_inputs(spark, data_dir))
-    return sexage_table(cal.cells, bin_names(spark, data_dir))
+    cal = calibrate(spark, estimation_inputs(spark, data_dir, fam.SECOND_STAGE))
+    cells = cal.cells.where(F.col("family").isin(*[f.name for f in fam.SECOND_STAGE]))
+    return sexage_table(cells, bin_names(spark, data_dir))
 
 
 def long_table(cells: DataFrame, header: DataFrame) -> DataFrame:
