@@ -16,7 +16,7 @@ from arealkit.operators import coverage_checks, denominators, rollover
 from arealkit.plans.sql_common import CLEAN_COVERS, pad
 from arealkit.session import run_output_dir
 from arealkit.sources import sinks
-from arealkit.sources.coverage import GEO_TABLE, LEVELS, coverage_long, read_coverage
+from arealkit.sources.coverage import COVER_TABLE, GEO_TABLE, LEVELS, coverage_long, read_coverage
 from arealkit.sources.tables import read_table
 
 
@@ -96,26 +96,46 @@ def units_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_update_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Yearly coverage update: write rolled-over lists, dropped lists and denominators.
+    """Yearly coverage update: write rolled-over lists, dropped lists, denominators and list checks.
 
     Per-state lists are written partitioned by state with dynamic partition
-    overwrite, so a rerun replaces each state's list instead of appending.
+    overwrite, so a rerun replaces each state's list instead of appending;
+    :func:`arealkit.sources.coverage.read_written_lists` reads them back as
+    next year's input.  Beside them go the checks a reviewer works through
+    before estimation: rows with malformed keys (quarantined), exact repeated
+    rows of each list, geographies claimed by two units, units spelled two
+    ways, the per-state change counts, and the cleaned long table (Parquet).
     Returns one row per written output with its row count.
     """
     out = run_output_dir(spark, out_dir)
     covers = _covers(spark, data_dir)
     cov_long = coverage_long(spark, data_dir)
     written = []
+    rolled_all, dropped_all = {}, []
     for lv in LEVELS:
         geo = read_table(spark, data_dir, GEO_TABLE[lv])
-        rolled = rollover.rollover(geo, covers[lv], lv)
+        rolled = rolled_all[lv] = rollover.rollover(geo, covers[lv], lv)
         path = os.path.join(out, f"{lv}_lhds")
         written.append(sinks.write_per_state_csv(rolled, path, "list_state", f"{lv}_lhds"))
         gone = rollover.dropped(geo, covers[lv], lv)
+        dropped_all.append(gone)
         written.append(sinks.write_national_csv(gone, os.path.join(out, f"dropped_{lv}"), f"dropped_{lv}",
                                                 null_value="NA"))
+        repeats = coverage_checks.repeated_rows(read_table(spark, data_dir, COVER_TABLE[lv]))
+        written.append(sinks.write_national_csv(repeats, os.path.join(out, f"repeated_{lv}"), f"repeated_{lv}",
+                                                null_value="NA"))
     written.append(sinks.write_national_csv(
         coverage_checks.malformed_keys(cov_long), os.path.join(out, "quarantine_keys"), "quarantine_keys"))
+    checks = {
+        "duplicate_coverage": coverage_checks.duplicate_coverage(cov_long),
+        "unit_name_conflicts": coverage_checks.unit_name_conflicts(cov_long),
+        "rollover_change_summary": rollover.change_summary(
+            rolled_all, reduce(DataFrame.unionByName, dropped_all), covers),
+    }
+    for name, df in checks.items():
+        written.append(sinks.write_national_csv(df, os.path.join(out, name), name, null_value="NA"))
+    written.append(sinks.write_parquet(coverage_checks.clean_long(cov_long), os.path.join(out, "coverage_clean"),
+                                       "coverage_clean"))
     widths = denominators.level_widths(covers)
     wide = denominators.wide_denominator(covers, widths).orderBy(
         F.asc_nulls_last("STATEA"), F.asc_nulls_last("unit_id"))

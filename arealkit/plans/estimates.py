@@ -316,10 +316,14 @@ def estimation_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Yearly estimation: compute every estimate once and write all estimate files.
 
     Writes unit totals, share weights, the five estimate files, the long
-    table, the gate report, fit diagnostics and the urban/rural profile.
+    table, the gate report, fit diagnostics and the urban/rural profile,
+    plus the bin total check of the survey tables with their failing rows
+    set aside in separate quarantine tables for review.  Quarantined rows
+    still feed the estimates: the survey figures are published as they are,
+    and the calibration absorbs small disagreements.
     Returns one row per written output with its row count.
     """
-    from arealkit.plans import blocks
+    from arealkit.plans import blocks, checks
 
     out = run_output_dir(spark, out_dir)
     inputs = estimation_inputs(spark, data_dir)
@@ -340,7 +344,11 @@ def estimation_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "ipf_gate_report": cal.gate,
         "fit_diagnostics": cal.diagnostics,
         "urban_rural": blocks.urban_rural_profile(spark, data_dir),
+        "bin_total_check": checks.bin_total_check(spark, data_dir),
     }
+    for table, source in (("cousub_est", "cousub"), ("place_est", "place")):
+        _, failing = checks.quarantine(read_table(spark, data_dir, table), source)
+        outputs[f"quarantine_{table}"] = failing
     written = [
         sinks.write_national_csv(df.orderBy(*[F.asc_nulls_last(c) for c in df.columns[:2]]),
                                  os.path.join(out, name), name, null_value="NA")

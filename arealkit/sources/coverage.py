@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from arealkit.sources.tables import read_table
 
@@ -84,20 +85,48 @@ def read_coverage_csv(spark: SparkSession, folder: str, level: str) -> DataFrame
 
     The state abbreviation comes from the file name, so one glob reads every
     state in one scan; a state without a file simply contributes no rows.
-    Cells are cleaned like the Parquet lists.
+    Notes are free text and may span lines, so records are parsed across
+    line breaks.  Cells are cleaned like the Parquet lists.
     """
     suffix = {"county": "county", "cousub": "cousub", "place": "place"}[level]
+    pattern = f"{folder}/*/*_{suffix}_lhds.csv"
+    try:
+        df = (
+            spark.read.schema(COVER_CSV_SCHEMA[level])
+            .option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("multiLine", True)
+            .csv(pattern)
+        )
+        list_state = F.regexp_extract(F.col("_metadata.file_name"), rf"^(.*)_{suffix}_lhds\.csv$", 1)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No state keeps a list at this level: an empty list with the same columns.
+        df = spark.createDataFrame([], COVER_CSV_SCHEMA[level])
+        list_state = F.lit(None).cast("string")
+    return clean_all_text(df.withColumn("list_state", list_state))
+
+
+def read_written_lists(spark: SparkSession, path: str, level: str, clean: bool = True) -> DataFrame:
+    """Read the per-state lists a rollover run wrote under ``path`` (one ``list_state=<ST>`` folder each).
+
+    The rolled-over lists are next year's coverage input, so they read back
+    with the same all-string layout as the original lists.  ``clean=False``
+    returns the cells exactly as written.
+    """
+    schema = T.StructType(COVER_CSV_SCHEMA[level].fields + [T.StructField("list_state", T.StringType())])
     df = (
-        spark.read.schema(COVER_CSV_SCHEMA[level])
+        spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
-        .csv(f"{folder}/*/*_{suffix}_lhds.csv")
-        .withColumn(
-            "list_state",
-            F.regexp_extract(F.col("_metadata.file_name"), rf"^(.*)_{suffix}_lhds\.csv$", 1),
-        )
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .csv(path)
+        .select(*COVER_COLUMNS[level])
     )
-    return clean_all_text(df)
+    return clean_all_text(df) if clean else df
 
 
 def coverage_rows(raw: DataFrame, level: str) -> DataFrame:

@@ -4,7 +4,9 @@ Outputs are CSV with a header, as the people reviewing them open them in a
 spreadsheet.  Per-state lists are partitioned by state; dynamic partition
 overwrite makes a rerun replace each state's file instead of appending.
 Each writer caches nothing: the count it reports is read back from the
-written files, so the DataFrame is computed once.
+written files, so the DataFrame is computed once.  Cell text is written as
+it is: the CSV writer's default trimming is turned off, since the lists mark
+empty cells with a single space.
 """
 
 from __future__ import annotations
@@ -12,15 +14,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_per_state_csv(df: DataFrame, path: str, state_col: str, label: str) -> tuple[str, str, int]:
-    """Write one CSV folder per state under ``path``; replaces states that are rewritten."""
-    (
+def _csv_writer(df: DataFrame, null_value: str = ""):
+    return (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
-        .partitionBy(state_col)
-        .csv(path)
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
+
+
+def write_per_state_csv(df: DataFrame, path: str, state_col: str, label: str) -> tuple[str, str, int]:
+    """Write one CSV folder per state under ``path``; replaces states that are rewritten."""
+    _csv_writer(df).option("partitionOverwriteMode", "dynamic").partitionBy(state_col).csv(path)
     n = df.sparkSession.read.option("header", True).csv(path).count()
     return (label, path, n)
 
@@ -35,7 +41,7 @@ def write_national_csv(df: DataFrame, path: str, label: str, null_value: str = "
     ``single_file`` opts into a single part file for small outputs.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("nullValue", null_value).csv(path)
+    _csv_writer(out, null_value).csv(path)
     n = df.sparkSession.read.option("header", True).csv(path).count()
     return (label, path, n)
 
