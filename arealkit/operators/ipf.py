@@ -32,6 +32,7 @@ sent), so each problem's result and iteration count equal a solo run.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -132,28 +133,40 @@ def problem_summary(rows: DataFrame, col_controls: DataFrame) -> DataFrame:
     )
 
 
-def _double_array_sql(values) -> str:
-    # repr() of a float round-trips exactly; the D suffix makes it a double literal.
-    return "array(" + ", ".join(f"{float(v)!r}D" for v in values) + ")"
+_FACTOR_MAP_TYPE = T.MapType(T.StringType(), T.StructType([
+    T.StructField("c", T.ArrayType(T.DoubleType())),
+    T.StructField("p", T.ArrayType(T.DoubleType())),
+]))
 
 
-def _factor_map_sql(factor_rows) -> str:
-    """Literal map ``problem -> (b_cur, b_prev)`` for the active problems.
+def _json_number(v) -> str:
+    v = float(v)
+    if math.isfinite(v):
+        return repr(v)
+    return "NaN" if math.isnan(v) else ("Infinity" if v > 0 else "-Infinity")
+
+
+def _factor_map(factor_rows) -> F.Column:
+    """Map ``problem -> (b_cur, b_prev)`` for the active problems, as one constant.
 
     The map holds one short vector pair per problem (bounded by states x
     families, never by data volume), so it travels inside the plan and the
-    pass needs no broadcast job of its own.
+    pass needs no broadcast job of its own.  It is written as a single JSON
+    string literal that the optimizer folds once, which keeps the plan small
+    however many problems are active; ``repr`` of a float is its shortest
+    exact decimal form, so every factor arrives unchanged.
     """
     entries = []
     for stusab, fam, b_cur, b_prev in factor_rows:
-        key = f"'{stusab}|{fam}'"
-        entries.append(f"{key}, named_struct('c', {_double_array_sql(b_cur)}, 'p', {_double_array_sql(b_prev)})")
-    return "map(" + ", ".join(entries) + ")"
+        c = ", ".join(_json_number(v) for v in b_cur)
+        p = ", ".join(_json_number(v) for v in b_prev)
+        entries.append(f'"{stusab}|{fam}": {{"c": [{c}], "p": [{p}]}}')
+    return F.from_json(F.lit("{" + ", ".join(entries) + "}"), _FACTOR_MAP_TYPE)
 
 
 def _pass(prepared: DataFrame, factor_rows, pass_no: int) -> list:
     """One pass over the rows of the active problems; returns per-problem sums."""
-    f = F.expr(_factor_map_sql(factor_rows))[F.concat_ws("|", F.col("STUSAB"), F.col("family"))]
+    f = _factor_map(factor_rows)[F.concat_ws("|", F.col("STUSAB"), F.col("family"))]
     j = prepared.select(*PROBLEM, "s", "R", f.alias("_f")).where(F.col("_f").isNotNull())
     a_cur = F.lit(1.0) if pass_no == 1 else F.col("R") / _dot(F.col("s"), F.col("_f.c"))
     a_prev = F.lit(1.0) if pass_no <= 2 else F.col("R") / _dot(F.col("s"), F.col("_f.p"))
