@@ -257,3 +257,30 @@ ROLLOVER_CHANGE_SUMMARY_SQL = (
     "(SELECT count(*) FROM ro WHERE ro.list_state IS NOT DISTINCT FROM p.list_state AND ro.level = p.level "
     "AND unit_id <> ' ') AS covered FROM pairs p"
 )
+
+
+def _differs_sql(own: str, width: int, from_key: str) -> str:
+    return f"({pad(own, width)}) IS DISTINCT FROM {from_key}"
+
+
+COVERAGE_LIST_CLEAN_SQL = (
+    f"WITH {CLEAN_COVERS}, "
+    "lng AS (SELECT 'county' AS level, GISJOIN_CTY AS gisjoin, NAME_CTY AS name, unit_id, unit_name, "
+    "STATEA AS o_st, COUNTYA AS o_cty, CAST(NULL AS VARCHAR) AS o_cs, CAST(NULL AS VARCHAR) AS o_pl FROM cty "
+    "UNION ALL SELECT 'cousub', GISJOIN_CS, NAME_CS, unit_id, unit_name, STATEA, COUNTYA, COUSUB, NULL FROM cs "
+    "UNION ALL SELECT 'place', GISJOIN_PL, NAME_PL, unit_id, unit_name, STATEA, NULL, NULL, PLACE FROM pl), "
+    "k AS (SELECT *, substr(gisjoin, 2, 2) AS statea, "
+    "CASE WHEN level IN ('county', 'cousub') THEN substr(gisjoin, 5, 3) END AS countya, "
+    "CASE WHEN level = 'cousub' THEN substr(gisjoin, 9, 5) END AS cousuba, "
+    "CASE WHEN level = 'place' THEN substr(gisjoin, 5, 5) END AS placea FROM lng), "
+    "m AS (SELECT *, ("
+    "NOT coalesce(regexp_full_match(gisjoin, CASE level WHEN 'county' THEN 'G[0-9]{6}' "
+    "WHEN 'cousub' THEN 'G[0-9]{12}' ELSE 'G[0-9]{8}' END), false) "
+    f"OR {_differs_sql('o_st', 2, 'statea')} "
+    f"OR (level <> 'place' AND {_differs_sql('o_cty', 3, 'countya')}) "
+    f"OR (level = 'cousub' AND {_differs_sql('o_cs', 5, 'cousuba')}) "
+    f"OR (level = 'place' AND {_differs_sql('o_pl', 5, 'placea')})) AS bad FROM k) "
+    "SELECT level, gisjoin, any_value(statea) AS statea, any_value(countya) AS countya, "
+    "any_value(cousuba) AS cousuba, any_value(placea) AS placea, min(name) AS name, unit_id, unit_name, "
+    "bool_or(bad) AS code_mismatch FROM m GROUP BY level, gisjoin, unit_id, unit_name"
+)

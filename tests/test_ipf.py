@@ -162,3 +162,115 @@ def test_two_stage_fit_matches_matrix_version(spark, tiny_dir, odd_dir, which):
             assert gv is None, k
         else:
             assert math.isclose(gv, v, rel_tol=1e-7, abs_tol=1e-6), (k, gv, v)
+
+
+def _matrix_ipf_check(seed, rowc, colc, maxiter=50, closure=1e-4):
+    """Iterations and final check of the matrix version (same rules as ``_matrix_ipf``)."""
+    seed, rowc, colc = seed.copy(), rowc.copy(), colc.copy()
+    rowc[rowc == 0] = 0.001
+    colc[colc == 0] = 0.001
+    seed[seed == 0] = 0.001
+    result, check, it = seed, 1.0, 0
+    while check > closure and it < maxiter:
+        cf = colc / result.sum(axis=0)
+        result = result * cf[None, :]
+        rf = rowc / result.sum(axis=1)
+        result = result * rf[:, None]
+        check = max(np.abs(1 - rf).sum(), np.abs(1 - cf).sum())
+        it += 1
+    return it, check
+
+
+def _brute_problems(seeds, margins, colc, sex_out):
+    """Expected gate and diagnostics row of every (STUSAB, family) problem."""
+    out = {}
+    for f in fam.FAMILIES:
+        for st in sorted({k[0] for k in seeds if k[1] == f.name}):
+            units = sorted({k[2] for k in seeds if k[0] == st and k[1] == f.name}, key=lambda u: (u is None, u))
+            seed = [[seeds.get((st, f.name, u, b)) for b in f.bins] for u in units]
+            if f.name in ("male_age", "female_age"):
+                sex_bin = fam.SEX.bins[0] if f.name == "male_age" else fam.SEX.bins[1]
+                has = [(st, "sex", u, sex_bin) in sex_out for u in units]
+                rc = [sex_out[(st, "sex", u, sex_bin)][0] if h else None for u, h in zip(units, has)]
+            else:
+                has = [(st, u) in margins for u in units]
+                rc = [margins[(st, u)][f.row_control] if h else None for u, h in zip(units, has)]
+            cc = [colc.get((st, b)) for b in f.bins]
+            row_total = float(sum(rc)) if all(v is not None for v in rc) else None
+            col_total = float(sum(cc)) if all(v is not None for v in cc) else None
+            flat = [v for r in seed for v in r]
+            ok = (all(has) and all(v is not None for v in flat) and row_total is not None
+                  and col_total is not None and row_total == col_total)
+            p = {"row_total": row_total, "col_total": col_total, "n_rows": len(units),
+                 "n_unmatched": sum(1 for h in has if not h), "fitted": 1 if ok else 0}
+            if ok:
+                it, check = _matrix_ipf_check(np.array(seed, float), np.array(rc, float), np.array(cc, float))
+                p.update(iterations=it, tolerance=check, zero_seed=sum(1 for v in flat if v == 0),
+                         zero_rows=sum(1 for v in rc if v == 0), zero_cols=sum(1 for v in cc if v == 0))
+            out[(st, f.name)] = p
+    return out
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_gate_report_and_diagnostics_match_matrix_version(spark, tiny_dir, odd_dir, which):
+    d = tiny_dir if which == "tiny" else odd_dir
+    seeds = {(r["STUSAB"], r["family"], r["unit_id"], r["bin"]): r["value"]
+             for r in estimates.seed_estimates(spark, d).collect()}
+    margins = {(r["STUSAB"], r["unit_id"]): r.asDict() for r in atoms.unit_totals_all(spark, d).collect()}
+    colc = {(r["STUSAB"], r["bin"]): r["value"] for r in estimates.column_controls(spark, d).collect()}
+    sex_out = _brute_force(seeds, margins, colc, (fam.SEX,))
+    expected = _brute_problems(seeds, margins, colc, sex_out)
+    gate = {(r["STUSAB"], r["family"]): r.asDict() for r in estimates.ipf_gate_report(spark, d).collect()}
+    assert set(gate) == set(expected)
+    for k, e in expected.items():
+        g = gate[k]
+        for c in ("row_total", "col_total", "n_rows", "n_unmatched", "fitted"):
+            assert g[c] == e[c], (k, c, g[c], e[c])
+    diag = {(r["STUSAB"], r["family"]): r.asDict() for r in estimates.fit_diagnostics(spark, d).collect()}
+    assert set(diag) == {k for k, e in expected.items() if e["fitted"]}
+    for k, g in diag.items():
+        e = expected[k]
+        assert g["iterations"] == e["iterations"], k
+        assert math.isclose(g["tolerance"], e["tolerance"], rel_tol=1e-6, abs_tol=1e-12), k
+        for c in ("zero_seed", "zero_rows", "zero_cols"):
+            assert g[c] == e[c], (k, c)
+
+
+def test_estimate_files_spread_the_fitted_cells(spark, odd_dir):
+    cells = {(r["STUSAB"], r["family"], r["unit_id"], r["bin"]): (r["value"], r["fitted"])
+             for r in estimates.ipf_fit(spark, odd_dir).collect()}
+    names = estimates.bin_names(spark, odd_dir)
+    for job, f in ((estimates.sex_estimates, fam.SEX), (estimates.hhincome_estimates, fam.HHINC),
+                   (estimates.owner_value_estimates, fam.VALUE), (estimates.gross_rent_estimates, fam.RENT)):
+        rows = job(spark, odd_dir).collect()
+        units = {(k[0], k[2]) for k in cells if k[1] == f.name and k[2] is not None}
+        assert {(r["STUSAB"], r["unit_id"]) for r in rows} == units
+        for r in rows:
+            for b in f.bins:
+                assert r[names[b]] == cells[(r["STUSAB"], f.name, r["unit_id"], b)][0]
+            assert r[f.flag] == cells[(r["STUSAB"], f.name, r["unit_id"], f.bins[0])][1]
+    sexage = estimates.sexage_estimates(spark, odd_dir).collect()
+    age_units = {(k[0], k[2]) for k in cells if k[1] in ("male_age", "female_age") and k[2] is not None}
+    assert {(r["STUSAB"], r["unit_id"]) for r in sexage} == age_units
+    for r in sexage:
+        for f in (fam.MALE_AGE, fam.FEMALE_AGE):
+            for b in f.bins:
+                want = cells.get((r["STUSAB"], f.name, r["unit_id"], b), (None, None))[0]
+                assert r[names[b]] == want
+
+
+def test_long_table_and_state_summary(spark, odd_dir):
+    cells = estimates.ipf_fit(spark, odd_dir).collect()
+    names = estimates.bin_names(spark, odd_dir)
+    expected = sorted((c["STUSAB"], c["family"], c["unit_id"], names[c["bin"]], c["value"],
+                       "fitted" if c["fitted"] == 1 else "seed") for c in cells if c["unit_id"] is not None)
+    got = sorted(tuple(r) for r in estimates.estimates_long(spark, odd_dir).collect())
+    assert got == expected
+    gate = estimates.ipf_gate_report(spark, odd_dir).collect()
+    summary = {r["STUSAB"]: r for r in estimates.state_summary(spark, odd_dir).collect()}
+    for st, r in summary.items():
+        mine = [g for g in gate if g["STUSAB"] == st]
+        assert r["n_fitted"] == sum(1 for g in mine if g["fitted"] == 1)
+        assert r["n_seed"] == sum(1 for g in mine if g["fitted"] == 0)
+    states = {r["STUSAB"] for r in atoms.load_atoms(spark, odd_dir).select("STUSAB").distinct().collect()}
+    assert set(summary) == states

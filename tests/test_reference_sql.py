@@ -42,6 +42,7 @@ COVERAGE_CASES = [
     (coverage.units_per_level, coverage.UNITS_PER_LEVEL_SQL),
     (coverage.concat_denominator, coverage.CONCAT_DENOMINATOR_SQL),
     (coverage.rollover_change_summary, coverage.ROLLOVER_CHANGE_SUMMARY_SQL),
+    (coverage.coverage_list_clean, coverage.COVERAGE_LIST_CLEAN_SQL),
     (checks.bin_total_check, checks.BIN_TOTAL_CHECK_SQL),
 ]
 
