@@ -91,3 +91,46 @@ def test_estimation_run_writes_every_file(spark, tiny_dir, tmp_path):
         assert got[f"quarantine_{table}"] == n_bad
         kept, bad = checks.quarantine(read_table(spark, tiny_dir, table), source)
         assert kept.count() + bad.count() == read_table(spark, tiny_dir, table).count()
+
+
+def _clean(v):
+    if v is None:
+        return None
+    v = v.strip()
+    return None if v in ("", "NA") else v
+
+
+def test_wide_denominator_matches_plain_python(spark, odd_dir):
+    import pyarrow.parquet as pq
+
+    # level: (table, key column, name column, code from key)
+    layout = {
+        "county": ("cty_cover", "GISJOIN_CTY", "NAME_CTY", lambda k: k[4:7]),
+        "cousub": ("cousub_cover", "GISJOIN_CS", "NAME_CS", lambda k: k[8:13]),
+        "place": ("place_cover", "GISJOIN_PL", "NAME_PL", lambda k: k[4:9]),
+    }
+    per_unit = {}
+    for lv, (table, key, name, code) in layout.items():
+        rows = pq.read_table(os.path.join(odd_dir, f"{table}.parquet")).to_pylist()
+        distinct = {tuple(sorted((c, _clean(v)) for c, v in r.items())) for r in rows}
+        for r in map(dict, distinct):
+            if r["unit_id"] is None:
+                continue
+            unit = (r[key][1:3], r["unit_id"], r["unit_name"])
+            per_unit.setdefault(unit, {l: [] for l in layout})[lv].append(
+                (r[key], r[name] if r[name] is not None else "NA", code(r[key])))
+    widths = {lv: max((len(g[lv]) for g in per_unit.values()), default=0) for lv in layout}
+    stems = {"county": ("NAME_CTY", "COUNTYA"), "cousub": ("NAME_CS", "COUSUB"), "place": ("NAME_PL", "PLACE")}
+    expected = []
+    for unit, groups in per_unit.items():
+        row = ["" if v is None else v for v in unit]
+        for lv in layout:
+            items = sorted(groups[lv])
+            row += [items[i][1] if i < len(items) else "" for i in range(widths[lv])]
+            row += [items[i][2] if i < len(items) else "" for i in range(widths[lv])]
+        expected.append(tuple(row))
+    df = coverage.wide_denominator(spark, odd_dir)
+    want_cols = ["STATEA", "unit_id", "unit_name"] + [
+        f"{stem}_{i + 1}" for lv in layout for stem in stems[lv] for i in range(widths[lv])]
+    assert df.columns == want_cols
+    assert sorted(tuple(r) for r in df.collect()) == sorted(expected)
