@@ -245,17 +245,23 @@ def gross_rent_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sexage_table(cells: DataFrame, names: dict[str, str]) -> DataFrame:
-    """Male and female age tables side by side, one row per unit in either."""
-    male = family_table(cells, fam.MALE_AGE, names)
-    female = family_table(cells, fam.FEMALE_AGE, names).withColumnRenamed("STUSAB", "_st_f") \
-        .withColumnRenamed("unit_id", "_u_f")
-    j = male.join(female, (male["unit_id"] == female["_u_f"]) & (male["STUSAB"] == female["_st_f"]), "full")
+    """Male and female age tables side by side, one row per unit in either.
+
+    Both families are spread in one grouped aggregation (a unit has at most
+    one cell per family and bin), so the two sides need no join; a side a
+    unit lacks leaves its columns and flag null.
+    """
+    sides = (fam.MALE_AGE, fam.FEMALE_AGE)
+    c = cells.where(F.col("family").isin(*[f.name for f in sides]) & F.col("unit_id").isNotNull())
+    aggs = []
+    for f in sides:
+        mine = F.col("family") == f.name
+        aggs += [F.max(F.when(mine & (F.col("bin") == b), F.col("value"))).alias(names.get(b, b)) for b in f.bins]
+        aggs.append(F.max(F.when(mine, F.col("fitted"))).cast("int").alias(f.flag))
+    g = c.groupBy("unit_id", "STUSAB").agg(*aggs)
     m_cols = [names.get(b, b) for b in fam.MALE_AGE.bins]
     f_cols = [names.get(b, b) for b in fam.FEMALE_AGE.bins]
-    return j.select(
-        F.coalesce(F.col("unit_id"), F.col("_u_f")).alias("unit_id"), *m_cols, "ipf_male",
-        F.coalesce(F.col("STUSAB"), F.col("_st_f")).alias("STUSAB"), *f_cols, "ipf_female",
-    )
+    return g.select("unit_id", *m_cols, fam.MALE_AGE.flag, "STUSAB", *f_cols, fam.FEMALE_AGE.flag)
 
 
 def sexage_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
