@@ -205,6 +205,30 @@ def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate(spark, estimation_inputs(spark, data_dir)).diagnostics
 
 
+def column_residuals(cells: DataFrame, controls: DataFrame) -> DataFrame:
+    """Per fitted problem and bin: published column total against its margin.
+
+    The fit ends on a row step, so row totals hold exactly and column totals
+    only to the closure; rounding the sex family moves them further.  The
+    null unit (uncovered remainder) is part of each column total.
+    """
+    fitted = cells.where(F.col("fitted") == 1).groupBy("STUSAB", "family", "bin").agg(
+        F.sum("value").alias("fitted_total"))
+    ctl = controls.select("STUSAB", "family", "bin", F.col("value").cast("double").alias("control"))
+    j = fitted.join(ctl, ["STUSAB", "family", "bin"], "left")
+    gap = F.col("fitted_total") - F.col("control")
+    return j.select(
+        "STUSAB", "family", "bin", "fitted_total", "control", gap.alias("gap"),
+        F.when(F.col("control") != 0, gap / F.col("control")).alias("rel_gap"),
+    )
+
+
+def fit_column_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each fitted bin's state total ends from its column margin."""
+    cal = calibrate(spark, estimation_inputs(spark, data_dir))
+    return column_residuals(cal.cells, column_controls(spark, data_dir))
+
+
 def family_table(cells: DataFrame, family: fam.Family, names: dict[str, str]) -> DataFrame:
     """One row per covered unit with the family's bins spread into named columns.
 
@@ -322,7 +346,8 @@ def estimation_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Yearly estimation: compute every estimate once and write all estimate files.
 
     Writes unit totals, share weights, the five estimate files, the long
-    table, the gate report, fit diagnostics and the urban/rural profile,
+    table, the gate report, fit diagnostics, the column residuals of the
+    fits and the urban/rural profile,
     plus the bin total check of the survey tables with their failing rows
     set aside in separate quarantine tables for review.  Quarantined rows
     still feed the estimates: the survey figures are published as they are,
@@ -351,6 +376,7 @@ def estimation_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "fit_diagnostics": cal.diagnostics,
         "urban_rural": blocks.urban_rural_profile(spark, data_dir),
         "bin_total_check": checks.bin_total_check(spark, data_dir),
+        "fit_column_residuals": column_residuals(cells, column_controls(spark, data_dir)),
     }
     for table, source in (("cousub_est", "cousub"), ("place_est", "place")):
         _, failing = checks.quarantine(read_table(spark, data_dir, table), source)

@@ -274,3 +274,25 @@ def test_long_table_and_state_summary(spark, odd_dir):
         assert r["n_seed"] == sum(1 for g in mine if g["fitted"] == 0)
     states = {r["STUSAB"] for r in atoms.load_atoms(spark, odd_dir).select("STUSAB").distinct().collect()}
     assert set(summary) == states
+
+
+def test_column_residuals_match_matrix_version(spark, odd_dir):
+    d = odd_dir
+    seeds = {(r["STUSAB"], r["family"], r["unit_id"], r["bin"]): r["value"]
+             for r in estimates.seed_estimates(spark, d).collect()}
+    margins = {(r["STUSAB"], r["unit_id"]): r.asDict() for r in atoms.unit_totals_all(spark, d).collect()}
+    colc = {(r["STUSAB"], r["bin"]): r["value"] for r in estimates.column_controls(spark, d).collect()}
+    cells = _brute_force(seeds, margins, colc, fam.FIRST_STAGE)
+    cells.update(_brute_force(seeds, margins, colc, fam.SECOND_STAGE, sex_out=cells))
+    totals = {}
+    for (st, f, _, b), (v, flag) in cells.items():
+        if flag == 1:
+            totals[(st, f, b)] = totals.get((st, f, b), 0.0) + v
+    got = {(r["STUSAB"], r["family"], r["bin"]): r for r in estimates.fit_column_residuals(spark, d).collect()}
+    assert set(got) == set(totals)
+    for k, t in totals.items():
+        r = got[k]
+        c = float(colc[(k[0], k[2])])
+        assert math.isclose(r["fitted_total"], t, rel_tol=1e-9, abs_tol=1e-6), k
+        assert r["control"] == c and math.isclose(r["gap"], t - c, rel_tol=1e-6, abs_tol=1e-6), k
+        assert (r["rel_gap"] is None) if c == 0 else math.isclose(r["rel_gap"], (t - c) / c, abs_tol=1e-9), k
