@@ -9,7 +9,7 @@ Both are one grouping over the union of the three lists (a level tag picks
 the column), rather than three aggregates stitched together with null-safe
 full joins: one shuffle, and the null unit name is an ordinary group key.
 A unit is ``(STATEA, unit_id, unit_name)``, so a unit spelled two ways
-yields two rows, which is what a reviewer needs to see.
+yields two rows, which is what the list maintainers need to see.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Validation of the survey tables before estimation.
 
 Every estimate row should have bins that add up to the table totals.  Rows
-that do not are reported and can be set aside (quarantined) so a reviewer
+that do not are reported and can be set aside (quarantined) so an analyst
 sees them before they feed a calibration.
 """
 

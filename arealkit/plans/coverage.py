@@ -101,7 +101,7 @@ def coverage_update_run(spark: SparkSession, data_dir: str, out_dir: str | None
     Per-state lists are written partitioned by state with dynamic partition
     overwrite, so a rerun replaces each state's list instead of appending;
     :func:`arealkit.sources.coverage.read_written_lists` reads them back as
-    next year's input.  Beside them go the checks a reviewer works through
+    next year's input.  Beside them go the checks an analyst works through
     before estimation: rows with malformed keys (quarantined), exact repeated
     rows of each list, geographies claimed by two units, units spelled two
     ways, the per-state change counts, and the cleaned long table (Parquet).
