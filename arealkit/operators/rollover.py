@@ -53,7 +53,10 @@ def rollover(geo: DataFrame, cover: DataFrame, level: str) -> DataFrame:
         .select("list_state", zero_pad(F.col("STATEA"), STATE_WIDTH).alias("STATEA"))
         .distinct()
     )
-    cur_per_file = cur.join(file_states, "STATEA")
+    # At most one row per (list file, two-digit state code), whatever the data
+    # volume: broadcast it, so the geography is never shuffled on the few
+    # state codes (one task per state, with one state far larger than the rest).
+    cur_per_file = cur.join(F.broadcast(file_states), "STATEA")
     old = (
         cover.select("list_state", F.col(key).alias("GISJOIN"), "unit_id", "unit_name")
         .distinct()
