@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this library expects.
 RECOMMENDED_CONF = {
@@ -80,16 +80,35 @@ def run_output_dir(spark: SparkSession, out_dir: str | None = None) -> str:
     return os.path.join(base, f"run-{uuid.uuid4().hex[:12]}")
 
 
-def stage(df, name: str):
+# Tables that stage() wrote in this process and that nothing has dropped yet.
+_staged: dict[DataFrame, str] = {}
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
 
     Used for intermediate results that several later steps read (assigned
     atoms, seeds): they are computed once, the later plans start from a
     plain file scan with real size statistics, and a lost executor does not
     send the job back to the raw tables.  The folder is the shared one the
-    cluster names in ``spark.checkpoint.dir``.
+    cluster names in ``spark.checkpoint.dir``.  ``drop_staged`` removes the
+    tables once the results built on them have been written.
     """
     spark = df.sparkSession
     path = os.path.join(ensure_checkpoint_dir(spark), "stage", f"{name}-{uuid.uuid4().hex[:12]}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _staged[staged] = path
+    return staged
+
+
+def drop_staged(*frames: DataFrame) -> int:
+    """Remove the given staged tables, or all that this process has staged; returns how many."""
+    gone = [f for f in (frames or list(_staged)) if f in _staged]
+    for frame in gone:
+        spark, path = frame.sparkSession, _staged.pop(frame)
+        if spark.sparkContext._jsc is None:  # the session has ended, its folder is out of reach
+            continue
+        where = spark._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+    return len(gone)
