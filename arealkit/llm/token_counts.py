@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from arealkit.llm.text import Memo, map_texts
+from arealkit.session import stage
 
 # A space between two visible characters always begins a new token.
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
@@ -94,5 +95,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, ranks_fil
     counted = map_texts(texts, "n_tokens long", lambda: Counter(tokenizer_file, ranks_file).count)
     counted.write.mode("append").parquet(cache)
 
-    stored = spark.read.parquet(cache).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    # Staged, so that the join reads it as it is and Spark can split a digest with many copies.
+    stored = stage(spark.read.parquet(cache).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "token-counts")
     return small.join(stored, "digest").select("doc_id", "n_bytes", "n_tokens")
