@@ -114,7 +114,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                         lambda: lambda texts, leads: _windows(texts, leads, min_words), beside="leads")
     windows = stage(windows.select("doc_id", F.inline("windows")), "passage-windows")
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
-    first = first.where("last > kept_doc_id").drop("last")
+    # Staged, so that the join reads it as it is and Spark can split a passage that many documents share.
+    first = stage(first.where("last > kept_doc_id").drop("last"), "passage-firsts")
     repeated = windows.join(first, "hash").where("doc_id > kept_doc_id")
 
     # Windows that touch or overlap form one passage.
