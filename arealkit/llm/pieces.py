@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from array import array
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
+import numpy as np
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from arealkit.llm.text import Memo, map_texts
 
 SPACE = "▁"
+_LETTERS = r"[^\W_²³¹]"
 
 
 class MergeEncoder:
@@ -21,16 +24,17 @@ class MergeEncoder:
         self.library = lib = SentencePieceProcessor(model_file=model_file)
         if lib.normalize("Ａ  a ") != f"{SPACE}Ａ{SPACE}{SPACE}a{SPACE}":
             raise ValueError("only vocabularies without text normalisation are supported")
-        self.ids = list(range(lib.get_piece_size()))
         special = (lib.is_control, lib.is_unknown, lib.is_byte, lib.is_unused)
-        self.pieces = {lib.id_to_piece(i): i for i in self.ids if not any(kind(i) for kind in special)}
+        self.pieces = {lib.id_to_piece(i): i for i in range(lib.get_piece_size()) if not any(kind(i) for kind in special)}
         self.cost = {piece: -lib.get_score(i) for piece, i in self.pieces.items() if len(piece) > 1}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        # No piece reaches over a new line or into the next word, so words can be encoded one by one.
-        if any("\n" in p or re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces):
+        # No piece reaches into the next word, or from letters and digits to other characters
+        # or back, so these parts of a text can be encoded one by one.
+        self.words = re.compile(f"{SPACE}*(?:{_LETTERS}+|(?:(?!{_LETTERS})[^{SPACE}])+)|{SPACE}+")
+        if any(self.words.fullmatch(p) is None for p in self.pieces):
             raise ValueError("only vocabularies whose pieces stay within a word are supported")
-        self.words = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
         self.memo = Memo(self._encode_words)
+        self.differing: set[str] = set()
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word: an agenda of adjacent pairs joins the best-scored one first, the leftmost of equals."""
@@ -54,42 +58,49 @@ class MergeEncoder:
                     heappush(agenda, (cost[joined], at, joined))
             if (left := before[at]) >= 0 and (joined := parts[left] + pair) in cost:
                 heappush(agenda, (cost[joined], left, joined))
-        out = []
-        for part in filter(None, parts):
-            known = self.pieces.get(part)
-            out += [known] if known is not None else [self.bytes[b] for b in part.encode()]
-        return out
-
-    def _encode_words(self, words: list[str]) -> list[tuple[str, list[int], bool]]:
-        """Ids of each word as text and numbers, and whether the library gives the same ones."""
+        ids = list(map(self.pieces.get, filter(None, parts)))
+        if None in ids:
+            ids = [i for part in filter(None, parts) for i in (
+                [self.pieces[part]] if part in self.pieces else [self.bytes[b] for b in part.encode()])]
+        return ids
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as 32-bit numbers; words that the library encodes differently are noted."""
         # The library puts a space before a text; a new line there keeps it off words that have none.
-        texts = [w[1:].replace(SPACE, " ") if w[0] == SPACE else "\n" + w for w in words]
-        skip = [0 if w[0] == SPACE else 2 for w in words]
+        # The texts stand apart from it by their kind of characters, or else begin with another one.
+        texts = [w[1:].replace(SPACE, " ") if w[0] == SPACE else f"\n{w}" if w[0].isalnum() else f"a{w}" for w in words]
+        skip = [0 if w[0] == SPACE else 2 if w[0].isalnum() else 1 for w in words]
         out = []
         for word, n, expected in zip(words, skip, self.library.encode(texts, num_threads=1), strict=True):
             if word == SPACE:  # a lone space, which the library can't be given as a text of its own
                 expected = [self.pieces[SPACE]]
             ids = self.merge(word)
-            same = ids == expected[n:]
-            ids = [self.ids[i] for i in (ids if same else expected[n:])]
-            out.append((",".join(map(str, ids)), ids, same))
+            if ids != expected[n:]:
+                ids = expected[n:]
+                self.differing.add(word)
+            out.append(array("i", ids).tobytes())
         return out
 
-    def encode(self, texts: list[str]) -> list[tuple[str, list[int], bool]]:
-        """For each text its ids, joined by commas and as numbers, and whether merging agreed with the library."""
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
+        """For each text its ids, and whether merging agreed with the library."""
         split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        known = self.memo.of({w for words in split for w in words})
+        known = self.memo.of(set().union(*split))
         out = []
         for words in split:
-            found = [known[w] for w in words]
-            out.append((",".join([f[0] for f in found]), list(chain.from_iterable([f[1] for f in found])),
-                        all([f[2] for f in found])))
+            ids = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+            out.append((ids, not self.differing or self.differing.isdisjoint(words)))
         return out
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.library.decode(ids, num_threads=1) if ids else []
 
 
+@lru_cache(maxsize=1)
+def _encoder(model_file: str) -> MergeEncoder:
+    """One encoder for all tasks of a worker process, so that its words stay known."""
+    return MergeEncoder(model_file)
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Encode whole texts and decode them again.
 
@@ -102,13 +113,13 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     One row comes back per row.  Null and empty texts have no ids and decode to "".
     """
     def make():
-        encoder = MergeEncoder(model_file)
+        encoder = _encoder(model_file)
 
         def work(texts: list[str]):
             encoded = encoder.encode(texts)
-            decoded = encoder.decode([ids for _, ids, _ in encoded])
-            return ((ids, text, back, same) for (text, ids, same), back in zip(encoded, decoded, strict=True))
+            decoded = encoder.decode([ids.tolist() for ids, _ in encoded])
+            return ((ids, back, same) for (ids, same), back in zip(encoded, decoded, strict=True))
 
         return work
 
-    return map_texts(docs, "ids array<int>, ids_text string, decoded string, agreed boolean", make)
+    return map_texts(docs, "ids array<int>, decoded string, agreed boolean", make)

@@ -29,10 +29,6 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _hex_digest(column: str) -> F.Column:
-    return F.sha2(F.encode(column, "UTF-8"), 256)
-
-
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices of every document, with the best coverage of any as its score."""
     found = scan_licences(read_table(spark, data_dir, "documents"))
@@ -80,8 +76,9 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as digests."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     coded = encode_pieces(docs, tokenizer_path("piece_bpe_32k.model"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _hex_digest("ids_text").alias("ids_sha256"),
-                        _hex_digest("decoded").alias("decoded_sha256"), "agreed")
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"), "agreed")
 
 
 def passages_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:

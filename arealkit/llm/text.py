@@ -7,13 +7,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 from xxhash import xxh64_intdigest
 
-# Texts that a task holds as Python objects at one time.
+# Texts that a task holds as Python objects at one time, and rows of an Arrow batch:
+# texts can be long, and Spark's own default is 10,000 rows.
 TEXTS_AT_ONCE = 128
+ROWS_PER_BATCH = 1024
 
 # Upper-case ASCII letters to lower case; ASCII that is neither letter nor digit to a space.
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -27,6 +29,13 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_PLAIN).split()
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small enough for long texts."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= ROWS_PER_BATCH:
+        spark.conf.set(key, ROWS_PER_BATCH)
+
+
 def map_texts(docs: DataFrame, schema: str | StructType,
               make: Callable[[], Callable[..., Iterable[tuple]]], beside: str | None = None) -> DataFrame:
     """Replace the column ``text`` of ``docs`` by columns computed from each whole text.
@@ -36,6 +45,7 @@ def map_texts(docs: DataFrame, schema: str | StructType,
     The function also gets the values of the column ``beside``, if one is named,
     which is then replaced too.
     """
+    limit_batches(docs.sparkSession)
     added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     kept = [f for f in docs.schema.fields if f.name not in ("text", beside)]
     out = StructType([StructField(f.name, f.dataType) for f in [*kept, *added.fields]])
@@ -87,18 +97,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Memo:
-    """Results for pieces of text that keep coming back; emptied when it holds ``limit`` of them."""
+    """Results for pieces of text that keep coming back: at most about ``limit``, those not met lately go first."""
 
-    def __init__(self, work: Callable[[list[str]], Iterable], limit: int = 300_000):
-        self.work, self.limit, self.known = work, limit, {}
+    def __init__(self, work: Callable[[list[str]], Iterable], limit: int = 400_000):
+        self.work, self.limit, self.known, self.older = work, limit, {}, {}
 
     def of(self, pieces: set[str]) -> dict:
         """A mapping that holds at least ``pieces``."""
+        if 2 * len(self.known) > self.limit:
+            self.known, self.older = {}, self.known
         missing = pieces - self.known.keys()
-        if missing and len(self.known) + len(missing) > self.limit:
-            self.known.clear()
-            missing = pieces
-        if missing:
-            missing = list(missing)
+        again = missing & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        if missing := list(missing - again):
             self.known.update(zip(missing, self.work(missing), strict=True))
         return self.known

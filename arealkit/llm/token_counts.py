@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import re
+from functools import lru_cache
 
 import tiktoken
 from pyspark.sql import DataFrame
@@ -50,10 +51,16 @@ class Counter:
 
     def count(self, texts: list[str]) -> list[tuple[int]]:
         split = [_BEFORE_WORD.split(t) for t in texts]
-        known = self.memo.of({w for words in split for w in words})
+        known = self.memo.of(set().union(*split))
         return [(sum(map(known.__getitem__, words)),) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _counter(tokenizer_file: str, ranks_file: str | None) -> Counter:
+    """One counter for all tasks of a worker process, so that its words stay known."""
+    return Counter(tokenizer_file, ranks_file)
+
+
 def tokenizer_version(tokenizer_file: str) -> str:
     """Digest of the tokenizer file, which names its part of the cache."""
     with open(tokenizer_file, "rb") as f:
@@ -92,7 +99,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, ranks_fil
         misses = misses.join(spark.read.parquet(cache).select("digest"), "digest", "left_anti")
     misses = misses.select("row").hint("shuffle_hash")
     texts = keyed.withColumn("row", row).join(misses, "row", "left_semi").select("digest", "text")
-    counted = map_texts(texts, "n_tokens long", lambda: Counter(tokenizer_file, ranks_file).count)
+    counted = map_texts(texts, "n_tokens long", lambda: _counter(tokenizer_file, ranks_file).count)
     counted.write.mode("append").parquet(cache)
 
     # Staged, so that the join reads it as it is and Spark can split a digest with many copies.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealkit.llm.labelled import labelled_sample, logistic
+from arealkit.llm.text import limit_batches
 
 BUCKETS = 1 << 20
 _STEP = np.uint32(0x9E3779B1)
@@ -90,7 +91,9 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     Null and empty texts get the score of a text without any telling n-gram.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    spark = SparkSession.active()
+    limit_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:

@@ -144,7 +144,6 @@ def test_pieces_match_the_library(spark, texts):
     for row, text in zip(rows, texts, strict=True):
         assert row.ids == library.encode(text or "")
         assert row.decoded == library.decode(row.ids) and row.agreed
-        assert row.ids_text == ",".join(map(str, row.ids))
 
 
 def test_token_counts_match_the_library_and_reuse_the_cache(spark, texts, tmp_path):
