@@ -13,7 +13,8 @@ from sentencepiece import SentencePieceProcessor
 
 from arealkit.llm.text import Memo, map_texts
 
-SPACE = "▁"
+# The library writes a space as this character, and takes one for the other.
+MARK = "▁"
 _LETTERS = r"[^\W_²³¹]"
 
 
@@ -22,18 +23,18 @@ class MergeEncoder:
 
     def __init__(self, model_file: str):
         self.library = lib = SentencePieceProcessor(model_file=model_file)
-        if lib.normalize("Ａ  a ") != f"{SPACE}Ａ{SPACE}{SPACE}a{SPACE}":
+        if lib.normalize("Ａ  a ") != f"{MARK}Ａ{MARK}{MARK}a{MARK}":
             raise ValueError("only vocabularies without text normalisation are supported")
         special = (lib.is_control, lib.is_unknown, lib.is_byte, lib.is_unused)
-        self.pieces = {lib.id_to_piece(i): i for i in range(lib.get_piece_size()) if not any(kind(i) for kind in special)}
+        self.pieces = {lib.id_to_piece(i).replace(MARK, " "): i for i in range(lib.get_piece_size()) if not any(kind(i) for kind in special)}
         self.cost = {piece: -lib.get_score(i) for piece, i in self.pieces.items() if len(piece) > 1}
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         # No piece reaches into the next word, or from letters and digits to other characters
         # or back, so these parts of a text can be encoded one by one.
-        self.words = re.compile(f"{SPACE}*(?:{_LETTERS}+|(?:(?!{_LETTERS})[^{SPACE}])+)|{SPACE}+")
-        if any(self.words.fullmatch(p) is None for p in self.pieces):
+        self.words = re.compile(f" *(?:{_LETTERS}+|(?:(?!{_LETTERS})[^ ])+)| +")
+        self.new_line = len(lib.encode("\n"))
+        if any("\n" in p or self.words.fullmatch(p) is None for p in self.pieces):
             raise ValueError("only vocabularies whose pieces stay within a word are supported")
-        self.memo = Memo(self._encode_words)
         self.differing: set[str] = set()
 
     def merge(self, word: str) -> list[int]:
@@ -64,16 +65,15 @@ class MergeEncoder:
                 [self.pieces[part]] if part in self.pieces else [self.bytes[b] for b in part.encode()])]
         return ids
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word as 32-bit numbers; words that the library encodes differently are noted."""
         # The library puts a space before a text; a new line there keeps it off words that have none.
-        # The texts stand apart from it by their kind of characters, or else begin with another one.
-        texts = [w[1:].replace(SPACE, " ") if w[0] == SPACE else f"\n{w}" if w[0].isalnum() else f"a{w}" for w in words]
-        skip = [0 if w[0] == SPACE else 2 if w[0].isalnum() else 1 for w in words]
+        texts = [w[1:] if w[0] == " " else "\n" + w for w in words]
+        skip = [0 if w[0] == " " else self.new_line for w in words]
         out = []
         for word, n, expected in zip(words, skip, self.library.encode(texts, num_threads=1), strict=True):
-            if word == SPACE:  # a lone space, which the library can't be given as a text of its own
-                expected = [self.pieces[SPACE]]
+            if word == " ":  # a lone space, which the library can't be given as a text of its own
+                expected = [self.pieces[" "]]
             ids = self.merge(word)
             if ids != expected[n:]:
                 ids = expected[n:]
@@ -81,10 +81,10 @@ class MergeEncoder:
             out.append(array("i", ids).tobytes())
         return out
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
-        """For each text its ids, and whether merging agreed with the library."""
-        split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        known = self.memo.of(set().union(*split))
+    def encode(self, texts: list[str], memo: Memo) -> list[tuple[np.ndarray, bool]]:
+        """For each text its ids, and whether merging agreed with the library; ``memo`` remembers words."""
+        split = [self.words.findall(f" {t}".replace(MARK, " ")) if t else [] for t in texts]
+        known = memo.of(set().union(*split))
         out = []
         for words in split:
             ids = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
@@ -97,7 +97,7 @@ class MergeEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(model_file: str) -> MergeEncoder:
-    """One encoder for all tasks of a worker process, so that its words stay known."""
+    """One encoder for all tasks of a worker process."""
     return MergeEncoder(model_file)
 
 
@@ -114,9 +114,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """
     def make():
         encoder = _encoder(model_file)
+        memo = Memo(encoder.encode_words)  # goes with the task, and so does its memory
 
         def work(texts: list[str]):
-            encoded = encoder.encode(texts)
+            encoded = encoder.encode(texts, memo)
             decoded = encoder.decode([ids.tolist() for ids, _ in encoded])
             return ((ids, back, same) for (ids, same), back in zip(encoded, decoded, strict=True))
 

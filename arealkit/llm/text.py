@@ -99,7 +99,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class Memo:
     """Results for pieces of text that keep coming back: at most about ``limit``, those not met lately go first."""
 
-    def __init__(self, work: Callable[[list[str]], Iterable], limit: int = 400_000):
+    def __init__(self, work: Callable[[list[str]], Iterable], limit: int = 1_000_000):
         self.work, self.limit, self.known, self.older = work, limit, {}, {}
 
     def of(self, pieces: set[str]) -> dict:

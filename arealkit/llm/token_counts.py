@@ -41,23 +41,22 @@ class Counter:
             with open(ranks_file, "rb") as lines:
                 ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
             self.fast = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.memo = Memo(self._encode)
 
-    def _encode(self, words: list[str]) -> list[int]:
+    def encode(self, words: list[str]) -> list[int]:
         settled = [bool(self.fast and _SETTLED.fullmatch(w)) for w in words]
         rest = [w for w, fast in zip(words, settled) if not fast]
         slow = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
         return [len(self.fast.encode_ordinary(w)) if fast else len(next(slow)) for w, fast in zip(words, settled)]
 
-    def count(self, texts: list[str]) -> list[tuple[int]]:
+    def count(self, texts: list[str], memo: Memo) -> list[tuple[int]]:
         split = [_BEFORE_WORD.split(t) for t in texts]
-        known = self.memo.of(set().union(*split))
+        known = memo.of(set().union(*split))
         return [(sum(map(known.__getitem__, words)),) for words in split]
 
 
 @lru_cache(maxsize=1)
 def _counter(tokenizer_file: str, ranks_file: str | None) -> Counter:
-    """One counter for all tasks of a worker process, so that its words stay known."""
+    """One counter for all tasks of a worker process."""
     return Counter(tokenizer_file, ranks_file)
 
 
@@ -99,7 +98,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, ranks_fil
         misses = misses.join(spark.read.parquet(cache).select("digest"), "digest", "left_anti")
     misses = misses.select("row").hint("shuffle_hash")
     texts = keyed.withColumn("row", row).join(misses, "row", "left_semi").select("digest", "text")
-    counted = map_texts(texts, "n_tokens long", lambda: _counter(tokenizer_file, ranks_file).count)
+
+    def make():
+        counter = _counter(tokenizer_file, ranks_file)
+        memo = Memo(counter.encode)  # goes with the task, and so does its memory
+        return lambda texts: counter.count(texts, memo)
+
+    counted = map_texts(texts, "n_tokens long", make)
     counted.write.mode("append").parquet(cache)
 
     # Staged, so that the join reads it as it is and Spark can split a digest with many copies.
