@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 # Join key that stands for "no place" so block parts outside any place can be
 # matched back with a plain equi-join; real place codes are never empty.
 _NO_PLACE_KEY = ""
+# Place code of the parts outside any place in the survey tables.
+OUTSIDE_PLACES = "99999"
 
 
 def unit_lookup(units: DataFrame) -> DataFrame:
@@ -51,8 +53,18 @@ def assign_units(parts: DataFrame, units: DataFrame) -> DataFrame:
         "*", "true AS _has_cousub")
     ct_keys = units.where("level = 'county'").selectExpr(
         "statea AS STATEA", "countya AS COUNTYA").distinct().selectExpr("*", "true AS _has_county")
+    # Over half of all parts lie outside any place.  They get a key of their own that matches
+    # no list entry, so they spread over the tasks; a list that names the remainder of its
+    # state as a place is looked up by state, of which there are few.
+    outside = f"(PLACEA IS NULL OR PLACEA = '{OUTSIDE_PLACES}')"
+    parts_keyed = parts.withColumn(
+        "_place", F.expr(f"CASE WHEN {outside} THEN concat_ws('/', '', COUNTYA, COUSUBA) ELSE PLACEA END"))
+    named_remainder = pl_keys.where(F.col("PLACEA") == OUTSIDE_PLACES).select("STATEA", F.lit(True).alias("_named"))
+    pl_keys = pl_keys.withColumnRenamed("PLACEA", "_place")
     flagged = (
-        parts.join(pl_keys, ["STATEA", "PLACEA"], "left")
+        parts_keyed.join(pl_keys, ["STATEA", "_place"], "left")
+        .join(F.broadcast(named_remainder), "STATEA", "left")
+        .withColumn("_has_place", F.expr(f"_has_place OR (_named AND PLACEA = '{OUTSIDE_PLACES}')"))
         .join(cs_keys, ["STATEA", "COUNTYA", "COUSUBA"], "left")
         .join(ct_keys, ["STATEA", "COUNTYA"], "left")
         .selectExpr(

@@ -36,9 +36,10 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from arealkit.session import keep
 from pyspark.sql import types as T
 
 # Default iteration cap, closure and zero replacement of the calibration.
@@ -196,7 +197,7 @@ def fit(spark: SparkSession, rows: DataFrame, col_controls: DataFrame,
     """
     # Rows are read once per pass; keep them cached (their lineage is short:
     # the checkpointed seeds plus a join, so a lost block is cheap to rebuild).
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = keep(rows)
     summary = problem_summary(rows, col_controls).collect()
 
     # Driver-side state: one factor vector per problem (bounded by states x families).

@@ -62,7 +62,10 @@ def rollover(geo: DataFrame, cover: DataFrame, level: str) -> DataFrame:
         .distinct()
         .withColumn("_matched", F.lit(True))
     )
-    joined = cur_per_file.join(old, ["list_state", "GISJOIN"], "left")
+    # Rows of a file without a state name belong together like those of any other file.
+    old = old.withColumnsRenamed({"list_state": "_old_state", "GISJOIN": "_old_key"})
+    same = F.col("list_state").eqNullSafe(F.col("_old_state")) & (F.col("GISJOIN") == F.col("_old_key"))
+    joined = cur_per_file.join(old, same, "left")
     return joined.select(
         *[F.col(src).alias(out) for out, src in GEO_OUTPUT[level]],
         F.when(F.col("_matched").isNull(), F.lit("1")).otherwise(F.lit(" ")).alias("new_record"),

@@ -105,31 +105,33 @@ def unit_block_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_blocks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks without a crosswalk row and crosswalk rows without a block, with population."""
-    blocks = load_blocks(spark, data_dir)
-    xw = crosswalk(spark, data_dir)
+    blocks = load_blocks(spark, data_dir).select("GEOCODE", "STUSAB", "U7B001", F.lit(True).alias("_is_block"))
     # Every crosswalk row counts on its side, repeated copies included.
-    xw_rows = read_table(spark, data_dir, "ur_xwalk").select(
-        block_geocode("county", "tract", "block").alias("GEOCODE"), "pop20")
-    block_only = (
-        blocks.join(xw.select("GEOCODE"), "GEOCODE", "left_anti")
-        .groupBy("STUSAB").agg(F.count(F.lit(1)).alias("n"), strict_sum("U7B001").alias("pop"))
-        .select("STUSAB", F.lit("block_only").alias("side"), "n", "pop")
+    listed = (
+        read_table(spark, data_dir, "ur_xwalk")
+        .groupBy(block_geocode("county", "tract", "block").alias("_listed"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.count("pop20").alias("_n_nonnull"), F.sum("pop20").alias("_pop"),
+             F.lit(True).alias("_is_listed"))
     )
-    xwalk_only = (
-        xw_rows.join(blocks.select("GEOCODE"), "GEOCODE", "left_anti")
-        .agg(F.count(F.lit(1)).alias("n"), strict_sum(F.col("pop20").cast("long")).alias("pop"))
-        .where(F.col("n") > 0)
-        .select(F.lit(None).cast("string").alias("STUSAB"), F.lit("xwalk_only").alias("side"), "n", "pop")
+    alone = blocks.join(listed, F.col("GEOCODE") == F.col("_listed"), "full").where(
+        "_is_block is null or _is_listed is null")
+    return (
+        alone.groupBy("STUSAB", F.expr("if(_is_block, 'block_only', 'xwalk_only')").alias("side"))
+        .agg(F.sum(F.coalesce("_n", F.lit(1))).alias("n"),
+             F.sum(F.coalesce("_n_nonnull", F.col("U7B001").isNotNull().cast("long"))).alias("_nn"),
+             F.sum(F.coalesce("_pop", "U7B001")).alias("_sum"))
+        .select("STUSAB", "side", F.col("n").cast("bigint").alias("n"),
+                F.when(F.col("n") == F.col("_nn"), F.col("_sum")).cast("bigint").alias("pop"))
     )
-    return block_only.unionByName(xwalk_only).select(
-        "STUSAB", "side", F.col("n").cast("bigint").alias("n"), F.col("pop").cast("bigint").alias("pop"))
 
 
 def population_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's survey population next to its decennial population from blocks."""
     acs = unit_totals(assigned_atoms(spark, data_dir)).select("unit_id", "STUSAB", F.col("totpop").alias("acs_pop"))
+    parts = load_blocks(spark, data_dir).groupBy(*PART).agg(
+        F.count(F.lit(1)).alias("n_blocks"), F.count("U7B001").alias("_n_nonnull"), F.sum("U7B001").alias("_pop"))
     blk = (
-        _assigned_rollup(spark, data_dir).where(F.col("unit_id").isNotNull())
+        assign.assign_units(parts, load_units(spark, data_dir)).where(F.col("unit_id").isNotNull())
         .groupBy("unit_id", "STUSAB")
         .agg(_strict("n_blocks", "_n_nonnull", "_pop").alias("census_pop"))
     )

@@ -167,7 +167,7 @@ def _rollover_sql(level: str) -> str:
         f"SELECT {cols}, CASE WHEN o.k IS NULL THEN '1' ELSE ' ' END AS new_record, "
         "coalesce(o.unit_id, ' ') AS unit_id, coalesce(o.unit_name, ' ') AS unit_name, ' ' AS notes, "
         f"fs.list_state FROM {geo} g JOIN fs ON fs.st = g.STATEA{extra} "
-        "LEFT JOIN old o ON o.list_state = fs.list_state AND o.k = g.GISJOIN"
+        "LEFT JOIN old o ON o.list_state IS NOT DISTINCT FROM fs.list_state AND o.k = g.GISJOIN"
     )
 
 

@@ -22,7 +22,7 @@ from arealkit.functions.headers import CASH_RENT_QUALIFIER, MONEY_PREFIX, bin_na
 from arealkit.operators import assign, families as fam, ipf, seeds, totals
 from arealkit.plans.atoms import load_atoms, load_units
 from arealkit.plans.sql_common import CLEAN_COVERS, UNITS, assignment, strict_sum as _ss
-from arealkit.session import run_output_dir, stage
+from arealkit.session import run_output_dir, stage, temporary_tables
 from arealkit.sources import sinks
 from arealkit.sources.tables import read_table
 
@@ -354,12 +354,17 @@ def estimation_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     and the calibration absorbs small disagreements.
     Returns one row per written output with its row count.
     """
+    with temporary_tables():
+        written = _write_estimates(spark, data_dir, run_output_dir(spark, out_dir))
+    return spark.createDataFrame(written, "output string, path string, rows bigint")
+
+
+def _write_estimates(spark: SparkSession, data_dir: str, out: str) -> list[tuple[str, str, int]]:
     from arealkit.plans import blocks, checks
 
-    out = run_output_dir(spark, out_dir)
     inputs = estimation_inputs(spark, data_dir)
     cal = calibrate(spark, inputs)
-    cells = cal.cells.checkpoint(eager=True)
+    cells = stage(cal.cells, "cells")
     names = bin_names(spark, data_dir)
     header = header_standardisation(spark, data_dir)
     outputs = {
@@ -381,12 +386,11 @@ def estimation_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     for table, source in (("cousub_est", "cousub"), ("place_est", "place")):
         _, failing = checks.quarantine(read_table(spark, data_dir, table), source)
         outputs[f"quarantine_{table}"] = failing
-    written = [
+    return [
         sinks.write_national_csv(df.orderBy(*[F.asc_nulls_last(c) for c in df.columns[:2]]),
                                  os.path.join(out, name), name, null_value="NA")
         for name, df in outputs.items()
     ]
-    return spark.createDataFrame(written, "output string, path string, rows bigint")
 
 
 

@@ -11,7 +11,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this library expects.
@@ -80,8 +83,31 @@ def run_output_dir(spark: SparkSession, out_dir: str | None = None) -> str:
     return os.path.join(base, f"run-{uuid.uuid4().hex[:12]}")
 
 
-# Tables that stage() wrote in this process and that nothing has dropped yet.
-_staged: dict[DataFrame, str] = {}
+# What stage() wrote and keep() cached in this process and nothing has dropped yet;
+# cached frames have no path.
+_staged: dict[DataFrame, str | None] = {}
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Cache ``df`` until ``drop_staged`` or the end of a ``temporary_tables`` block."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _staged[df] = None
+    return df
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Drop at the end all that was staged or kept inside the block.
+
+    For runs that write their results; a lazy result returned from the block
+    would lose the tables it reads.
+    """
+    before = set(_staged)
+    try:
+        yield
+    finally:
+        if made := [f for f in _staged if f not in before]:
+            drop_staged(*made)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -103,12 +129,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def drop_staged(*frames: DataFrame) -> int:
-    """Remove the given staged tables, or all that this process has staged; returns how many."""
+    """Remove the given staged tables and kept frames, or all of this process; returns how many."""
     gone = [f for f in (frames or list(_staged)) if f in _staged]
     for frame in gone:
         spark, path = frame.sparkSession, _staged.pop(frame)
         if spark.sparkContext._jsc is None:  # the session has ended, its folder is out of reach
             continue
+        if path is None:
+            frame.unpersist()
+            continue
         where = spark._jvm.org.apache.hadoop.fs.Path(path)
         where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
     return len(gone)

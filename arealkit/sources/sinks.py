@@ -3,15 +3,22 @@
 Outputs are CSV with a header, as the people reviewing them open them in a
 spreadsheet.  Per-state lists are partitioned by state; dynamic partition
 overwrite makes a rerun replace each state's file instead of appending.
-Each writer caches nothing: the count it reports is read back from the
-written files, so the DataFrame is computed once.  Cell text is written as
+Rows are counted while they are written, so the DataFrame is computed once
+and no file is read back.  Cell text is written as
 it is: the CSV writer's default trimming is turned off, since the lists mark
 empty cells with a single space.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` and the number of its rows, known once it has been written."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
 
 
 def _csv_writer(df: DataFrame, null_value: str = ""):
@@ -26,9 +33,9 @@ def _csv_writer(df: DataFrame, null_value: str = ""):
 
 def write_per_state_csv(df: DataFrame, path: str, state_col: str, label: str) -> tuple[str, str, int]:
     """Write one CSV folder per state under ``path``; replaces states that are rewritten."""
+    df, seen = _counted(df)
     _csv_writer(df).option("partitionOverwriteMode", "dynamic").partitionBy(state_col).csv(path)
-    n = df.sparkSession.read.option("header", True).csv(path).count()
-    return (label, path, n)
+    return (label, path, seen.get["rows"])
 
 
 def write_national_csv(df: DataFrame, path: str, label: str, null_value: str = "",
@@ -40,14 +47,13 @@ def write_national_csv(df: DataFrame, path: str, label: str, null_value: str = "
     national file without funnelling all rows through one task.
     ``single_file`` opts into a single part file for small outputs.
     """
-    out = df.coalesce(1) if single_file else df
+    out, seen = _counted(df.coalesce(1) if single_file else df)
     _csv_writer(out, null_value).csv(path)
-    n = df.sparkSession.read.option("header", True).csv(path).count()
-    return (label, path, n)
+    return (label, path, seen.get["rows"])
 
 
 def write_parquet(df: DataFrame, path: str, label: str) -> tuple[str, str, int]:
     """Write a Parquet table (the native format for downstream Spark jobs)."""
+    df, seen = _counted(df)
     df.write.mode("overwrite").parquet(path)
-    n = df.sparkSession.read.parquet(path).count()
-    return (label, path, n)
+    return (label, path, seen.get["rows"])
