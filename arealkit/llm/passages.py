@@ -99,7 +99,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                              lambda: lambda texts: _suffixes(texts, min_words)), "suffixes")
     sketch = sketch.where(F.col("n_words") >= min_words)
     groups = sketch.groupBy("digest").agg(F.min("doc_id").alias("kept_doc_id"), F.count("*").alias("copies"))
-    copied = sketch.join(groups.where("copies > 1").drop("copies"), "digest", "left")
+    # Staged, so that the join reads it as it is and Spark can split a text with many copies.
+    groups = stage(groups.where("copies > 1").drop("copies"), "copied-texts")
+    copied = sketch.join(groups, "digest", "left")
     copies = copied.where("doc_id > kept_doc_id").select(
         "doc_id", F.lit(0).cast("long").alias("first_word"), "n_words", "kept_doc_id")
     singles = copied.where("kept_doc_id is null or doc_id = kept_doc_id")
