@@ -15,18 +15,19 @@ from arealkit.operators import assign, totals
 from arealkit.plans.sql_common import (ATOM_COUNTS_SQL, ATOM_TOTALS, CLEAN_COVERS, UNITS, assignment,
                                        strict_sum as _ss)
 from arealkit.sources.coverage import coverage_long, unit_rows
+from arealkit.sources.survey import STANDARD, Vintage, in_states, read_survey
 from arealkit.sources.tables import ATOM_COUNTS, read_table
 
 ATOM_ID_COLUMNS = ["GISJOIN", "STUSAB", "STATEA", "COUNTYA", "COUSUBA", "PLACEA"]
 
 
-def load_atoms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "geo_atoms").select(*ATOM_ID_COLUMNS, *ATOM_COUNTS)
+def load_atoms(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
+    return read_survey(spark, data_dir, "geo_atoms", vintage).select(*ATOM_ID_COLUMNS, *ATOM_COUNTS)
 
 
-def load_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_units(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Membership relation (level, key, codes, unit) of all three lists."""
-    return unit_rows(coverage_long(spark, data_dir))
+    return in_states(unit_rows(coverage_long(spark, data_dir)), vintage, "statea")
 
 
 def assigned_atoms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,14 @@ from arealkit.operators import assign
 from arealkit.plans.atoms import assigned_atoms, load_units
 from arealkit.operators.totals import unit_totals
 from arealkit.plans.sql_common import ATOM_TOTALS, CLEAN_COVERS, UNITS, assignment, strict_sum as _ss
+from arealkit.sources.survey import STANDARD, Vintage, read_survey
 from arealkit.sources.tables import read_table
 
 PART = ["STUSAB", "STATEA", "COUNTYA", "COUSUBA", "PLACEA"]
 
 
-def load_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "census_blocks").select("GEOCODE", *PART, "U7B001")
+def load_blocks(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
+    return read_survey(spark, data_dir, "census_blocks", vintage).select("GEOCODE", *PART, "U7B001")
 
 
 def crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +39,10 @@ def crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def blocks_with_ur(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocks_with_ur(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Blocks with their crosswalk urban/rural flag (null when unmatched)."""
     xw = crosswalk(spark, data_dir).select("GEOCODE", "ur", F.lit(True).alias("_in_xwalk"))
-    return load_blocks(spark, data_dir).join(xw, "GEOCODE", "left")
+    return load_blocks(spark, data_dir, vintage).join(xw, "GEOCODE", "left")
 
 
 def block_unit_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +51,9 @@ def block_unit_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign.assign_blocks(b, load_units(spark, data_dir)).select("GEOCODE", "STUSAB", "unit_id", "level")
 
 
-def _part_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def _part_rollup(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Blocks aggregated to (part, urban/rural flag): counts and strict population sums."""
-    b = blocks_with_ur(spark, data_dir)
+    b = blocks_with_ur(spark, data_dir, vintage)
     return b.groupBy(*PART, "ur", "_in_xwalk").agg(
         F.count(F.lit(1)).alias("n_blocks"),
         F.sum((F.col("U7B001") > 0).cast("long")).alias("n_populated"),
@@ -61,18 +62,18 @@ def _part_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _assigned_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def _assigned_rollup(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     # A null PLACEA (block outside any place) matches no place list entry.
-    return assign.assign_units(_part_rollup(spark, data_dir), load_units(spark, data_dir))
+    return assign.assign_units(_part_rollup(spark, data_dir, vintage), load_units(spark, data_dir, vintage))
 
 
 def _strict(n_col: str, nn_col: str, sum_col: str) -> F.Column:
     return F.when(F.sum(n_col) == F.sum(nn_col), F.sum(sum_col))
 
 
-def urban_rural_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def urban_rural_profile(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Each covered unit's decennial population split into urban and rural."""
-    a = _assigned_rollup(spark, data_dir).where(F.col("unit_id").isNotNull())
+    a = _assigned_rollup(spark, data_dir, vintage).where(F.col("unit_id").isNotNull())
     def side(flag: str) -> F.Column:
         is_side = F.col("ur") == flag
         n = F.sum(F.when(is_side, F.col("n_blocks")).otherwise(0))
@@ -145,6 +146,27 @@ def population_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unit_allocation_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of every county's and tract's population that belongs to each unit.
+
+    Statistics published by county or tract are carried over to units with these
+    factors.  Blocks are summed per tract and geography part before anything is joined;
+    population without a unit has a row of its own with a null unit.
+    """
+    part = ["STATEA", "COUNTYA", "COUSUBA", "PLACEA", "TRACTA"]
+    parts = read_table(spark, data_dir, "census_blocks").groupBy(*part).agg(
+        F.count(F.lit(1)).alias("n_blocks"), F.count("U7B001").alias("_n_nonnull"), F.sum("U7B001").alias("_pop"))
+
+    def summed(rows: DataFrame, *by: str) -> DataFrame:
+        areas = rows.selectExpr("*", "stack(2, 'county', STATEA || COUNTYA, 'tract', STATEA || COUNTYA || TRACTA) AS (geo_level, geocode)")
+        return areas.groupBy("geo_level", "geocode", *by).agg(_strict("n_blocks", "_n_nonnull", "_pop").cast("bigint").alias("pop"))
+
+    of_units = summed(assign.assign_units(parts, load_units(spark, data_dir)), "unit_id")
+    whole = summed(parts).withColumnRenamed("pop", "_all")
+    return of_units.join(whole, ["geo_level", "geocode"]).select(
+        "geo_level", "geocode", "unit_id", "pop", safe_ratio("pop", "_all").alias("afact"))
+
+
 # Reference SQL restating each job's rules, used by the tests.
 _XW = ("xw AS (SELECT county || replace(tract, '.', '') || block AS g, any_value(ur) AS ur "
        "FROM ur_xwalk GROUP BY 1)")

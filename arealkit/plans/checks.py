@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealkit.operators.families import _codes
-from arealkit.sources.tables import read_table
+from arealkit.sources.survey import STANDARD, Vintage, read_survey
 
 # (check name, bins that must add up, total column) for each estimate table row.
 BIN_CHECKS = (
@@ -44,10 +44,10 @@ def failing_bins(est: DataFrame, source: str) -> DataFrame:
         F.col("bins_sum").isNull() | F.col("total").isNull() | (F.col("bins_sum") != F.col("total")))
 
 
-def bin_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def bin_total_check(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Failing (source, row, check) triples of the cousub and place estimate tables."""
-    return failing_bins(read_table(spark, data_dir, "cousub_est"), "cousub").unionByName(
-        failing_bins(read_table(spark, data_dir, "place_est"), "place"))
+    return failing_bins(read_survey(spark, data_dir, "cousub_est", vintage), "cousub").unionByName(
+        failing_bins(read_survey(spark, data_dir, "place_est", vintage), "place"))
 
 
 def quarantine(est: DataFrame, source: str) -> tuple[DataFrame, DataFrame]:

@@ -24,11 +24,11 @@ from arealkit.plans.atoms import load_atoms, load_units
 from arealkit.plans.sql_common import CLEAN_COVERS, UNITS, assignment, strict_sum as _ss
 from arealkit.session import run_output_dir, stage, temporary_tables
 from arealkit.sources import sinks
-from arealkit.sources.tables import read_table
+from arealkit.sources.survey import STANDARD, Vintage, read_survey
 
-def header_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
+def header_standardisation(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Readable bin name of every coded survey column, from the variable dictionary."""
-    vd = read_table(spark, data_dir, "var_dict")
+    vd = read_survey(spark, data_dir, "var_dict", vintage)
     return vd.select(
         "var_code",
         column_code("var_code").alias("column_code"),
@@ -36,9 +36,9 @@ def header_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bin_names(spark: SparkSession, data_dir: str) -> dict[str, str]:
+def bin_names(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> dict[str, str]:
     """``column_code -> name`` (the dictionary is a fixed, small table)."""
-    return {r["column_code"]: r["name"] for r in header_standardisation(spark, data_dir).collect()}
+    return {r["column_code"]: r["name"] for r in header_standardisation(spark, data_dir, vintage).collect()}
 
 
 @dataclass
@@ -50,17 +50,18 @@ class Inputs:
     families: tuple          # families the seeds and margins cover
 
 
-def estimation_inputs(spark: SparkSession, data_dir: str, families=fam.FAMILIES) -> Inputs:
+def estimation_inputs(spark: SparkSession, data_dir: str, families=fam.FAMILIES,
+                      vintage: Vintage = STANDARD) -> Inputs:
     """Assigned atoms, unit totals, seeds and column margins for ``families``.
 
     Seeds and margins are built only for the bins of the requested families
     (plus the sex family when an age family is requested).
     """
     wanted = fam.required(families)
-    atoms = load_atoms(spark, data_dir)
-    units = load_units(spark, data_dir)
-    cousub_est = read_table(spark, data_dir, "cousub_est")
-    place_est = read_table(spark, data_dir, "place_est")
+    atoms = load_atoms(spark, data_dir, vintage)
+    units = load_units(spark, data_dir, vintage)
+    cousub_est = read_survey(spark, data_dir, "cousub_est", vintage)
+    place_est = read_survey(spark, data_dir, "place_est", vintage)
     shares = totals.share_weights(atoms)
     # Seeds, margins and reports all start from the assigned atoms: stage them once.
     assigned = stage(assign.assign_atoms(shares, units), "assigned-atoms")
@@ -82,15 +83,15 @@ def estimation_inputs(spark: SparkSession, data_dir: str, families=fam.FAMILIES)
     )
 
 
-def seed_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_estimates(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Seed of every (state, family, unit, bin), null unit included."""
-    cells = estimation_inputs(spark, data_dir).seeds
+    cells = estimation_inputs(spark, data_dir, vintage=vintage).seeds
     return cells.select("STUSAB", "family", "unit_id", "bin", "value")
 
 
-def column_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_controls(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """State total of every calibrated bin: the column margins."""
-    return seeds.column_controls(read_table(spark, data_dir, "cousub_est"))
+    return seeds.column_controls(read_survey(spark, data_dir, "cousub_est", vintage))
 
 
 def _with_controls(rows: DataFrame, controls: DataFrame) -> DataFrame:
@@ -190,19 +191,19 @@ def calibrate(spark: SparkSession, inputs: Inputs, families=None) -> Calibration
     )
 
 
-def ipf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ipf_fit(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Calibrated (or, where margins disagree, seed) value of every cell."""
-    return calibrate(spark, estimation_inputs(spark, data_dir)).cells
+    return calibrate(spark, estimation_inputs(spark, data_dir, vintage=vintage)).cells
 
 
-def ipf_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ipf_gate_report(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Per state and family: margin totals, row counts and whether the fit ran."""
-    return calibrate(spark, estimation_inputs(spark, data_dir)).gate
+    return calibrate(spark, estimation_inputs(spark, data_dir, vintage=vintage)).gate
 
 
-def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_diagnostics(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Per fitted problem: iterations, final tolerance and zeros replaced."""
-    return calibrate(spark, estimation_inputs(spark, data_dir)).diagnostics
+    return calibrate(spark, estimation_inputs(spark, data_dir, vintage=vintage)).diagnostics
 
 
 def column_residuals(cells: DataFrame, controls: DataFrame) -> DataFrame:
@@ -223,10 +224,10 @@ def column_residuals(cells: DataFrame, controls: DataFrame) -> DataFrame:
     )
 
 
-def fit_column_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_column_residuals(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """How far each fitted bin's state total ends from its column margin."""
-    cal = calibrate(spark, estimation_inputs(spark, data_dir))
-    return column_residuals(cal.cells, column_controls(spark, data_dir))
+    cal = calibrate(spark, estimation_inputs(spark, data_dir, vintage=vintage))
+    return column_residuals(cal.cells, column_controls(spark, data_dir, vintage))
 
 
 def family_table(cells: DataFrame, family: fam.Family, names: dict[str, str]) -> DataFrame:
@@ -243,29 +244,29 @@ def family_table(cells: DataFrame, family: fam.Family, names: dict[str, str]) ->
     return g.select("unit_id", *[names.get(b, b) for b in family.bins], family.flag, "STUSAB")
 
 
-def _family_estimates(spark: SparkSession, data_dir: str, family: fam.Family) -> DataFrame:
-    cal = calibrate(spark, estimation_inputs(spark, data_dir, (family,)))
-    return family_table(cal.cells, family, bin_names(spark, data_dir))
+def _family_estimates(spark: SparkSession, data_dir: str, family: fam.Family, vintage: Vintage) -> DataFrame:
+    cal = calibrate(spark, estimation_inputs(spark, data_dir, (family,), vintage))
+    return family_table(cal.cells, family, bin_names(spark, data_dir, vintage))
 
 
-def sex_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def sex_estimates(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Male and female population of every unit (rounded)."""
-    return _family_estimates(spark, data_dir, fam.SEX)
+    return _family_estimates(spark, data_dir, fam.SEX, vintage)
 
 
-def hhincome_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def hhincome_estimates(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Households by income bracket of every unit."""
-    return _family_estimates(spark, data_dir, fam.HHINC)
+    return _family_estimates(spark, data_dir, fam.HHINC, vintage)
 
 
-def owner_value_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_value_estimates(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Owner-occupied homes by value bracket of every unit."""
-    return _family_estimates(spark, data_dir, fam.VALUE)
+    return _family_estimates(spark, data_dir, fam.VALUE, vintage)
 
 
-def gross_rent_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def gross_rent_estimates(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Renter households by gross rent bracket of every unit."""
-    return _family_estimates(spark, data_dir, fam.RENT)
+    return _family_estimates(spark, data_dir, fam.RENT, vintage)
 
 
 def sexage_table(cells: DataFrame, names: dict[str, str]) -> DataFrame:
@@ -288,11 +289,11 @@ def sexage_table(cells: DataFrame, names: dict[str, str]) -> DataFrame:
     return g.select("unit_id", *m_cols, fam.MALE_AGE.flag, "STUSAB", *f_cols, fam.FEMALE_AGE.flag)
 
 
-def sexage_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def sexage_estimates(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """Population by sex and age bin of every unit, calibrated to the rounded sex estimates."""
-    cal = calibrate(spark, estimation_inputs(spark, data_dir, fam.SECOND_STAGE))
+    cal = calibrate(spark, estimation_inputs(spark, data_dir, fam.SECOND_STAGE, vintage))
     cells = cal.cells.where(F.col("family").isin(*[f.name for f in fam.SECOND_STAGE]))
-    return sexage_table(cells, bin_names(spark, data_dir))
+    return sexage_table(cells, bin_names(spark, data_dir, vintage))
 
 
 def long_table(cells: DataFrame, header: DataFrame) -> DataFrame:
@@ -305,20 +306,20 @@ def long_table(cells: DataFrame, header: DataFrame) -> DataFrame:
     )
 
 
-def estimates_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimates_long(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """All unit estimates of all families in one long table with method flags.
 
     The dictionary is a fixed table of about a hundred rows, so the name
     lookup is broadcast.
     """
-    cal = calibrate(spark, estimation_inputs(spark, data_dir))
-    return long_table(cal.cells, header_standardisation(spark, data_dir))
+    cal = calibrate(spark, estimation_inputs(spark, data_dir, vintage=vintage))
+    return long_table(cal.cells, header_standardisation(spark, data_dir, vintage))
 
 
-def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_summary(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
     """One overview row per state: units, uncovered population, fitted and seed families."""
-    inputs = estimation_inputs(spark, data_dir)
-    atoms = load_atoms(spark, data_dir)
+    inputs = estimation_inputs(spark, data_dir, vintage=vintage)
+    atoms = load_atoms(spark, data_dir, vintage)
     cal = calibrate(spark, inputs)
     n_units = (
         inputs.totals_all.where(F.col("unit_id").isNotNull()).select("STUSAB", "unit_id").distinct()
@@ -342,31 +343,33 @@ def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def estimation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def estimation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   vintage: Vintage = STANDARD) -> DataFrame:
     """Yearly estimation: compute every estimate once and write all estimate files.
 
     Writes unit totals, share weights, the five estimate files, the long
     table, the gate report, fit diagnostics, the column residuals of the
-    fits and the urban/rural profile,
+    fits, the urban/rural profile, the medians and the unit profile,
     plus the bin total check of the survey tables with their failing rows
     set aside in separate quarantine tables for review.  Quarantined rows
     still feed the estimates: the survey figures are published as they are,
     and the calibration absorbs small disagreements.
+    ``vintage`` names the table codes of the survey tables and the states to run.
     Returns one row per written output with its row count.
     """
     with temporary_tables():
-        written = _write_estimates(spark, data_dir, run_output_dir(spark, out_dir))
+        written = _write_estimates(spark, data_dir, run_output_dir(spark, out_dir), vintage)
     return spark.createDataFrame(written, "output string, path string, rows bigint")
 
 
-def _write_estimates(spark: SparkSession, data_dir: str, out: str) -> list[tuple[str, str, int]]:
-    from arealkit.plans import blocks, checks
+def _write_estimates(spark: SparkSession, data_dir: str, out: str, vintage: Vintage) -> list[tuple[str, str, int]]:
+    from arealkit.plans import blocks, checks, profiles
 
-    inputs = estimation_inputs(spark, data_dir)
+    inputs = estimation_inputs(spark, data_dir, vintage=vintage)
     cal = calibrate(spark, inputs)
     cells = stage(cal.cells, "cells")
-    names = bin_names(spark, data_dir)
-    header = header_standardisation(spark, data_dir)
+    names = bin_names(spark, data_dir, vintage)
+    header = header_standardisation(spark, data_dir, vintage)
     outputs = {
         "acs_totals": totals.unit_totals(inputs.assigned),
         "share_weights": inputs.assigned.select("GISJOIN", "STUSAB", "perc_totpop", "perc_hu", "perc_hh")
@@ -379,12 +382,14 @@ def _write_estimates(spark: SparkSession, data_dir: str, out: str) -> list[tuple
         "estimates_long": long_table(cells, header),
         "ipf_gate_report": cal.gate,
         "fit_diagnostics": cal.diagnostics,
-        "urban_rural": blocks.urban_rural_profile(spark, data_dir),
-        "bin_total_check": checks.bin_total_check(spark, data_dir),
-        "fit_column_residuals": column_residuals(cells, column_controls(spark, data_dir)),
+        "urban_rural": blocks.urban_rural_profile(spark, data_dir, vintage),
+        "bin_total_check": checks.bin_total_check(spark, data_dir, vintage),
+        "unit_medians": profiles.medians(cells, profiles.bin_starts(spark, data_dir, vintage)),
+        "unit_profile": profiles.profile(spark, data_dir, inputs.assigned, cells, vintage),
+        "fit_column_residuals": column_residuals(cells, column_controls(spark, data_dir, vintage)),
     }
     for table, source in (("cousub_est", "cousub"), ("place_est", "place")):
-        _, failing = checks.quarantine(read_table(spark, data_dir, table), source)
+        _, failing = checks.quarantine(read_survey(spark, data_dir, table, vintage), source)
         outputs[f"quarantine_{table}"] = failing
     return [
         sinks.write_national_csv(df.orderBy(*[F.asc_nulls_last(c) for c in df.columns[:2]]),
