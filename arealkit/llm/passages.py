@@ -88,13 +88,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Exact copies are set aside first and reported as one passage each.
 
     ``docs`` has doc_id and text; other columns are ignored.  Returns one row per
-    passage: doc_id, first_word, n_words (words are separated by white space) and
-    kept_doc_id, the smallest doc_id that has the beginning of the passage.  A
-    document's own repetitions don't count, nor do shorter texts, null and empty
-    ones included.  Rows with a null doc_id are left out, rows that repeat a doc_id
-    count as one document.
+    passage: doc_id, first_word, n_words (words are separated by white space),
+    kept_doc_id, the smallest doc_id that has the beginning of the passage, and
+    text_hash, the XXH64 of the text it is in.  A document's own repetitions don't
+    count, nor do shorter texts, null and empty ones included.  Rows with a null
+    doc_id are left out.  Different texts under one doc_id are searched one by one,
+    and none is a repetition of another.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("doc_id is not null")
     sketch = stage(map_texts(docs, "digest binary, n_words long, leads array<long>",
                              lambda: lambda texts: _suffixes(texts, min_words)), "suffixes")
     sketch = sketch.where(F.col("n_words") >= min_words)
@@ -103,29 +104,29 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     groups = stage(groups.where("copies > 1").drop("copies"), "copied-texts")
     copied = sketch.join(groups, "digest", "left")
     copies = copied.where("doc_id > kept_doc_id").select(
-        "doc_id", F.lit(0).cast("long").alias("first_word"), "n_words", "kept_doc_id")
+        "doc_id", F.lit(0).cast("long").alias("first_word"), "n_words", "kept_doc_id", "text_hash")
     singles = copied.where("kept_doc_id is null or doc_id = kept_doc_id")
 
-    ordered = singles.select(F.explode("leads").alias("lead"), "doc_id")
+    ordered = singles.select(F.explode("leads").alias("lead"), "doc_id", "text_hash")
     ordered = ordered.repartitionByRange("lead", "doc_id").sortWithinPartitions("lead", "doc_id")
     shared = ordered.mapInArrow(_with_equal_neighbour, ordered.schema)
-    shared = shared.groupBy("doc_id").agg(F.collect_set("lead").alias("leads"))
+    shared = shared.groupBy("doc_id", "text_hash").agg(F.collect_set("lead").alias("leads"))
 
-    around = docs.join(shared.hint("shuffle_hash"), "doc_id")
+    around = docs.join(shared.hint("shuffle_hash"), ["doc_id", "text_hash"])
     windows = map_texts(around, "windows array<struct<start: long, hash: long>>",
                         lambda: lambda texts, leads: _windows(texts, leads, min_words), beside="leads")
-    windows = stage(windows.select("doc_id", F.inline("windows")), "passage-windows")
+    windows = stage(windows.select("doc_id", "text_hash", F.inline("windows")), "passage-windows")
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
     # Staged, so that the join reads it as it is and Spark can split a passage that many documents share.
     first = stage(first.where("last > kept_doc_id").drop("last"), "passage-firsts")
     repeated = windows.join(first, "hash").where("doc_id > kept_doc_id")
 
     # Windows that touch or overlap form one passage.
-    starts = repeated.groupBy("doc_id", "start").agg(F.min("kept_doc_id").alias("kept_doc_id"))
+    starts = repeated.groupBy("doc_id", "text_hash", "start").agg(F.min("kept_doc_id").alias("kept_doc_id"))
     runs = starts.withColumn("jump", F.expr(
-        f"start - lag(start, 1, -{min_words} - 1) over (partition by doc_id order by start) > {min_words}"))
-    runs = runs.withColumn("run", F.expr("count_if(jump) over (partition by doc_id order by start)"))
-    passages = runs.groupBy("doc_id", "run").agg(
+        f"start - lag(start, 1, -{min_words} - 1) over (partition by doc_id, text_hash order by start) > {min_words}"))
+    runs = runs.withColumn("run", F.expr("count_if(jump) over (partition by doc_id, text_hash order by start)"))
+    passages = runs.groupBy("doc_id", "text_hash", "run").agg(
         F.min("start").alias("first_word"), (F.max("start") - F.min("start") + min_words).alias("n_words"),
         F.min_by("kept_doc_id", "start").alias("kept_doc_id"))
     return copies.unionByName(passages.drop("run"))
@@ -150,13 +151,15 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     space is left goes; all other rows and columns stay, and texts without such
     passages stay as they are, null ones included.
     """
-    spans = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("cut_from")).agg(
-        F.collect_set(F.struct("first_word", "n_words")).alias("cut_spans"))
-    joined = docs.join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("cut_from"), "left")
+    found = repeated_passages(docs, min_words).groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
+    spans = found.select(F.struct("doc_id", "text_hash").alias("_cut_from"), F.col("spans").alias("_cut_spans"))
+    own = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    joined = docs.join(spans.hint("shuffle_hash"), own == F.col("_cut_from"), "left")
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(_cut, texts.to_pylist(), spans.to_pylist()), pa.string())
 
-    left = joined.withColumn("text", cut("text", "cut_spans"))
-    return left.where(F.isnull("cut_spans") | F.col("text").rlike(r"\S")).select(*docs.columns)
+    left = joined.withColumn("text", cut("text", "_cut_spans"))
+    return left.where(F.isnull("_cut_spans") | F.col("text").rlike(r"\S")).select(*docs.columns)

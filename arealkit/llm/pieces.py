@@ -109,7 +109,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     false for the text.
 
     ``docs`` has text; its other columns are kept and must not be named like the new
-    ones: ids (array of int), ids_text (the same joined by commas), decoded and agreed.
+    ones: ids (array of int), decoded and agreed.
     One row comes back per row.  Null and empty texts have no ids and decode to "".
     """
     def make():

@@ -83,7 +83,7 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passages_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too."""
-    return repeated_passages(read_table(spark, data_dir, "documents"), min_words=50)
+    return repeated_passages(read_table(spark, data_dir, "documents"), min_words=50).drop("text_hash")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Repeated rows of that id stay one row; rows without an id stay as they are.
+    Rows that repeat that id and its text become one row; different texts under that id
+    all stay, and so do rows without an id.
     """
     groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    known = docs.where("doc_id is not null").join(kept.hint("shuffle_hash"), F.col("doc_id") == F.col("kept_id"), "left_semi")
-    return known.unionByName(docs.where("doc_id is null"))
+    kept = stage(groups.where("doc_id = component_id").groupBy("doc_id").count(), "kept-ids")
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        return docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
+
+    # Only ids that come back are compared by their texts.
+    again = rows_of(kept.where("count > 1")).dropDuplicates(["doc_id", "text"])
+    return rows_of(kept.where("count = 1")).unionByName(again).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +49,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that contain no benchmark item."""
-    found = find_contained(docs, read_table(spark, data_dir, "benchmark"))
-    leaked = found.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked.hint("shuffle_hash"), F.col("doc_id") == F.col("leaked_id"), "left_anti")
+    """Keep documents that contain no benchmark item.
+
+    Each text is judged by itself, whether its id is null, repeated or neither.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaked = find_contained(texts, read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("_leaked")).distinct()
+    return docs.join(leaked.hint("shuffle_hash"), F.xxhash64("text") == F.col("_leaked"), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
