@@ -11,17 +11,20 @@ from pyspark.sql.types import StructType
 # Vectors and queries that one task compares on average: what bounds its memory.
 VECTORS_AT_ONCE = 16_384  # a place in a block is a 16-bit number
 QUERIES_AT_ONCE = 4_096
+# The shortest vector of an index has at least this part of the longest one's length.
+SIMILAR_LENGTH = 0.8
 
 
 class CollisionIndex:
-    """One block of vectors: for each of many random directions, the vectors sorted along it."""
+    """Vectors of similar length: for each of many random directions, the vectors sorted along it."""
 
     def __init__(self, vectors: np.ndarray, projections: int, seed: int = 11):
         self.vectors = vectors
         lengths = np.linalg.norm(vectors, axis=1)
-        longest = lengths.max()
+        longest = lengths.max() or 1.0
         # With one more coordinate all vectors are equally long, and the nearest to a
-        # query is the one with the largest inner product.
+        # query is the one with the largest inner product.  The coordinate tells nothing
+        # about the direction, so it must stay small.
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, projections))
         rest = np.sqrt(np.clip(1 - (lengths / longest) ** 2, 0, None))
         along = (vectors / longest) @ self.lines[:-1] + rest[:, None] * self.lines[-1]
@@ -29,18 +32,20 @@ class CollisionIndex:
         self.sorted = np.take_along_axis(along, order, axis=0).T.copy()
         # Each vector's place in every sorted array tells whether a window holds it.
         self.places = np.argsort(order, axis=0).T.astype(np.uint16, order="C")
+        self.sample = along[:: len(along) // 256 + 1]
         self._above, self._inside = np.empty_like(self.places), np.empty(self.places.shape, bool)
 
     def candidates(self, query: np.ndarray, wanted: int, threshold: float) -> np.ndarray:
         """Vectors that lie in the query's window along at least ``threshold`` of the directions.
 
         The windows are centred on the query and grow together until there are ``wanted``
-        such vectors, or until they hold all.
+        such vectors, or until they hold all.  They start as wide as a sample of the vectors needs.
         """
         lines, n = self.places.shape
         wanted, least = min(wanted, n), int(np.ceil(threshold * lines))
         centre = (query / np.linalg.norm(query)) @ self.lines[:-1]
-        width = 0.8
+        needed = np.partition(np.abs(self.sample - centre), least - 1, axis=1)[:, least - 1]
+        width = max(0.8, np.quantile(needed, wanted / n))  # never zero, however many copies there are
         while True:
             low = [s.searchsorted(c) for s, c in zip(self.sorted, centre - width)]
             high = [s.searchsorted(c, "right") for s, c in zip(self.sorted, centre + width)]
@@ -48,11 +53,11 @@ class CollisionIndex:
             # Places below the window wrap around to large numbers.
             np.subtract(self.places, np.array(low, np.uint16)[:, None], out=self._above)
             np.less(self._above, size, out=self._inside)
-            hits = np.add.reduce(self._inside.view(np.uint8), axis=0, dtype=np.uint8)
+            hits = np.add.reduce(self._inside.view(np.uint8), axis=0, dtype=np.min_scalar_type(lines))
             found = np.flatnonzero(hits >= least)
             if len(found) >= wanted:
                 return found
-            width *= 1.1
+            width *= 1.05
 
 
 def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +72,37 @@ def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tu
     return ids[best], scores[best]
 
 
+class Block:
+    """One block of vectors, indexed in parts of similar length."""
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, projections: int, threshold: float, share: float, least: int):
+        lengths = np.linalg.norm(vectors, axis=1)
+        order = np.lexsort((ids, -lengths))
+        vectors, ids, lengths = vectors[order], ids[order], lengths[order]
+        self.threshold, self.parts, start = threshold, [], 0
+        while start < len(ids):
+            end = int(np.searchsorted(-lengths, -SIMILAR_LENGTH * lengths[start], "right"))
+            wanted = max(least, int(share * (end - start)))
+            index = CollisionIndex(vectors[start:end], projections) if wanted < end - start else None
+            self.parts.append((lengths[start], vectors[start:end], ids[start:end], index, wanted))
+            start = end
+
+    def nearest(self, query: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k vectors found with the largest inner product, the query itself left out."""
+        best, scores, length = np.empty(0, np.int64), np.empty(0), np.linalg.norm(query)
+        for longest, vectors, ids, index, wanted in self.parts:
+            # No inner product exceeds the product of the lengths, and all parts to come are shorter.
+            if len(best) == k and longest * length * (1 + 1e-9) < scores[-1]:
+                break
+            near = index.candidates(query, wanted, self.threshold) if index else np.arange(len(ids))
+            near = near[ids[near] != query_id]
+            more, more_scores = _best(vectors[near], ids[near], query, k)
+            best, scores = np.append(best, more), np.append(scores, more_scores)
+            order = np.lexsort((best, -scores))[:k]
+            best, scores = best[order], scores[order]
+        return best, scores
+
+
 def _search(table: pa.Table, k: int, projections: int, threshold: float, share: float, schema: pa.Schema) -> pa.Table:
     ids = table.column("vec_id").to_numpy()
     values = table.column("embedding").combine_chunks()
@@ -76,25 +112,25 @@ def _search(table: pa.Table, k: int, projections: int, threshold: float, share:
     vectors, ids = vectors[~is_query], ids[~is_query]
     out = []
     if len(ids) and len(queries):
-        index = CollisionIndex(vectors, projections)
+        block = Block(vectors, ids, projections, threshold, share, 20 * (k + 1))
         for query, query_id in zip(queries, query_ids):
-            near = index.candidates(query, max(20 * (k + 1), int(share * len(ids))), threshold)
-            near = near[ids[near] != query_id]
-            best, scores = _best(vectors[near], ids[near], query, k)
+            best, scores = block.nearest(query, query_id, k)
             out.append((np.full(len(best), query_id), best, scores))
     columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, projections: int = 64,
-            threshold: float = 0.6, share: float = 0.3) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, projections: int = 128,
+            threshold: float = 0.6, share: float = 0.4) -> DataFrame:
     """For each query the ``k`` vectors with the largest inner product, found by collision counting.
 
-    Vectors are indexed in blocks, all of them.  Along each of ``projections`` random
-    directions a block is sorted once; a query opens a window around itself on each and
-    widens them all until ``share`` of the block, and 20 vectors for each one wanted, collide
-    with it in a ``threshold`` part of the windows.  Those vectors are compared exactly, in double precision.  Lower
-    ``share`` for speed, raise it for recall.
+    Vectors are indexed in blocks, all of them, and in each block those of similar length
+    together, so that long vectors don't hide the differences between short ones.  Along each
+    of ``projections`` random directions such a part is sorted once; a query opens a window
+    around itself on each and widens them all until ``share`` of the part, and 20 vectors for
+    each one wanted, collide with it in a ``threshold`` part of the windows.  Those vectors are
+    compared exactly, in double precision.  Parts whose vectors are too short to reach the
+    results so far are passed over.  Lower ``share`` for speed, raise it for recall.
 
     ``vectors`` and ``queries`` have vec_id and embedding; other columns are ignored.  Returns
     query_id, rank (from 1), vec_id and score, nearest first and ties by smaller vec_id; a

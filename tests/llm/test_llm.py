@@ -196,6 +196,23 @@ def test_nearest_vectors_have_high_recall(spark):
     assert nearest(few, few).count() == 6
 
 
+@pytest.mark.parametrize("lengths", ["as given", "one twice as long", "lognormal"])
+def test_nearest_vectors_have_high_recall_whatever_their_lengths(spark, tiny_dir, lengths):
+    rows = spark.read.parquet(os.path.join(os.path.dirname(tiny_dir), "sf0.1", "embeddings.parquet")).orderBy("vec_id").collect()
+    ids, made = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows])
+    if lengths == "one twice as long":
+        made[5] *= 2
+    elif lengths == "lognormal":
+        made *= np.random.default_rng(8).lognormal(0, 0.5, (len(made), 1))
+    vectors = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, made)], "vec_id long, embedding array<double>")
+    got: dict[int, set] = {}
+    for r in nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = [len(got[query] & set([i for i in ids[np.argsort(-made @ made[at])] if i != query][:20]))
+            for at, query in enumerate(ids) if query % 20 == 0]
+    assert len(hits) == len(got) and np.mean(hits) >= 0.95 * 20
+
+
 def test_contained_items_match_exact_containment(spark, texts):
     rng = random.Random(9)
     made = [words(rng, rng.randint(15, 50)) for _ in range(40)]
