@@ -21,9 +21,14 @@ from arealkit.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that the classifier, learned from all labels, does not call toxic."""
+    """Keep documents that the classifier, learned from all labels, does not call toxic.
+
+    All documents stay if the labels teach it nothing that tells texts apart: when there are
+    none, none of a document here, too few, or only labels of one kind.
+    """
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return docs.where(toxicity(F.col("text"), fit_toxicity(docs, labels)) < 0.5)
+    model = fit_toxicity(docs, labels)
+    return docs.where(toxicity(F.col("text"), model) < 0.5) if model.weights.any() else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -52,6 +52,14 @@ def test_toxic_documents_go(spark, folder):
     assert left == sorted((r for r in rows if "grobian" not in (r[1] or "")), key=lambda r: (r[0] is None, r[0] or 0))
 
 
+@pytest.mark.parametrize("labels", [[], [(5000, 1, 1), (5001, 1, 0)], [(1000, 1, 1), (1001, 1, 0)], [(i, 1, 1) for i in range(1000, 1200)]],
+                         ids=["none", "of no document", "too few", "one kind"])
+def test_all_documents_stay_when_labels_teach_nothing(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [*labelled_rows(), (3, None), (4, "")]
+    assert len(kept(pipeline.drop_toxic(spark, table(spark, rows), str(tmp_path)))) == len(rows)
+
+
 def test_one_near_duplicate_stays(spark, folder):
     rng = random.Random(4)
     a, b, c = (prose(rng, 80) for _ in range(3))
