@@ -12,6 +12,8 @@ from arealkit.llm.text import map_texts, plain_words, run_hashes, word_hashes
 
 # Test items that every task holds at one time; more are searched for block by block.
 ITEMS_AT_ONCE = 50_000
+# Items with fewer shingles are looked up by all of them, since a signature may keep none of so few.
+FEW_SHINGLES = 16
 
 
 def shingle_hashes(words: list[bytes], shingle_words: int) -> np.ndarray:
@@ -43,16 +45,22 @@ class Finder:
         self.items = [(i, words) for i, t in items if (words := plain_words(t))]
         self.hashes = [shingle_hashes(words, shingle_words) for _, words in self.items]
         self.short = {len(w) for _, w in self.items if len(w) < shingle_words}
+        self.few = self._sorted([h if len(h) < FEW_SHINGLES else h[:0] for h in self.hashes])
         self.by_class: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
+    @staticmethod
+    def _sorted(each: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all items in order, and the item of each hash."""
+        hashes = np.concatenate(each) if each else np.empty(0, np.uint64)
+        owners = np.repeat(np.arange(len(each)), [len(h) for h in each])
+        order = np.argsort(hashes, kind="stable")
+        return hashes[order], owners[order]
+
     def _signatures(self, size_class: int) -> tuple[np.ndarray, np.ndarray]:
-        """All items' signatures for a class of documents, sorted by hash, and the item of each hash."""
+        """The longer items' signatures for a class of documents, sorted by hash, and the item of each hash."""
         if size_class not in self.by_class:
-            each = [signature(h, size_class) for h in self.hashes]
-            hashes = np.concatenate(each) if each else np.empty(0, np.uint64)
-            owners = np.repeat(np.arange(len(each)), [len(h) for h in each])
-            order = np.argsort(hashes, kind="stable")
-            self.by_class[size_class] = hashes[order], owners[order]
+            self.by_class[size_class] = self._sorted(
+                [signature(h, size_class) if len(h) >= FEW_SHINGLES else h[:0] for h in self.hashes])
         return self.by_class[size_class]
 
     def _candidates(self, words: list[bytes]) -> set[int]:
@@ -62,11 +70,10 @@ class Finder:
                 continue
             hashes = shingle_hashes(words, size)
             size_class = max(1, (len(hashes) - 1).bit_length())
-            known, owners = self._signatures(size_class)
-            mine = signature(hashes, size_class)
-            first = np.searchsorted(known, mine)
-            for at in np.flatnonzero(known[np.minimum(first, len(known) - 1)] == mine) if len(known) else ():
-                found.update(owners[first[at] : np.searchsorted(known, mine[at], "right")].tolist())
+            for (known, owners), mine in ((self.few, hashes), (self._signatures(size_class), signature(hashes, size_class))):
+                first = np.searchsorted(known, mine)
+                for at in np.flatnonzero(known[np.minimum(first, len(known) - 1)] == mine) if len(known) else ():
+                    found.update(owners[first[at] : np.searchsorted(known, mine[at], "right")].tolist())
         return found
 
     def find(self, text: str) -> list[tuple[int, int, float]]:
@@ -101,6 +108,7 @@ def find_contained(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
     MinHash signatures, since a short item is a small part of a long document.  Any common
     value makes a candidate, which is then checked on the words themselves.  The
     chance to miss an item of 20 words at the least containment is below one in 10**8.
+    Items with fewer than 16 shingles are looked up by every shingle and never missed.
 
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are ignored.
     Returns doc_id, item_id, n_shingles (distinct ones found) and containment, one row per

@@ -238,6 +238,14 @@ def test_contained_items_match_exact_containment(spark, texts):
     assert {(r.doc_id, r.item_id) for r in got} == expected and len(got) == len(expected) > 20
 
 
+def test_short_items_are_found_in_every_document(spark):
+    rng = random.Random(10)
+    items = [" ".join(words(rng, n)) for n in (2, 4, 5, 6, 7, 9) for _ in range(20)]
+    docs = [" ".join([*words(rng, rng.randint(50, 500)), item, *words(rng, 50)]) for item in items]
+    found = find_contained(table(spark, docs), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(i, i) for i in range(len(items))} <= {(r.doc_id, r.item_id) for r in found}
+
+
 def held_out_accuracy(scores: dict, labels: list, parts: int, rest: int, column: str) -> float:
     held = [r for r in labels if r.doc_id in scores and zlib.crc32(str(r.doc_id).encode()) % parts == rest]
     return np.mean([(scores[r.doc_id] >= 0.5) == (r[column] == 1) for r in held])
