@@ -33,9 +33,8 @@ def components(links: DataFrame) -> DataFrame:
     executor repeats one pass at most.  Links with a null end and links of a
     node to itself are ignored; repeated links count once.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),
-                         (F.col("a") + F.col("b")).alias("both"))
-    links = stage(links.where("both is not null and a <> b").drop("both").distinct(), "links")
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stage(links.distinct(), "links")
     before = None
     while True:
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

@@ -60,8 +60,8 @@ def _links(prints: DataFrame, max_distance: int) -> DataFrame:
 
     # Exact check: they are within the distance if they reach a common bit pattern
     # by half as many flips each.  At most 64 over that many reach one pattern.
-    reached = near.select("node", F.explode(F.filter(halfway, lambda x: segment_counts(x) == F.col("cell"))).alias("at"))
-    groups = reached.groupBy("at").agg(F.collect_set("node").alias("nodes")).where("size(nodes) > 1")
+    reached = near.select("fingerprint", F.explode(F.filter(halfway, lambda x: segment_counts(x) == F.col("cell"))).alias("at"))
+    groups = reached.groupBy("at").agg(F.collect_set("fingerprint").alias("nodes")).where("size(nodes) > 1")
     return groups.select(F.explode("nodes").alias("a"), F.array_min("nodes").alias("b")).where("a <> b").distinct()
 
 
@@ -81,8 +81,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     if max_distance % 2 or max_distance < 0:
         raise ValueError("max_distance must be an even number of bits")
     prints = stage(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
-    groups = components(_links(nodes.where("node is not null"), max_distance))
-    labels = nodes.join(groups, "node", "left").select(
-        F.col("fingerprint").alias("of"), F.coalesce("component", "node").alias("component_id"))
+    nodes = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "fingerprint-nodes")
+    groups = components(_links(nodes.select("fingerprint"), max_distance))
+    members = nodes.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("of"), "least_id", F.coalesce("component", "fingerprint").alias("component"))
+    # Both sides are staged, so that the join reads them as they are and Spark can split a
+    # group of many fingerprints.
+    members = stage(members, "group-members")
+    names = stage(members.groupBy("component").agg(F.min("least_id").alias("component_id")), "group-names")
+    labels = members.join(names, "component").select("of", "component_id")
     return prints.join(labels, F.col("fingerprint") == F.col("of")).select("doc_id", "fingerprint", "component_id")

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from arealkit.llm import queries
+from arealkit.llm import queries, simhash
 from arealkit.llm.decontaminate import find_contained
 from arealkit.llm.graph import components
 from arealkit.llm.licences import PHRASES, scan_licences
@@ -107,6 +107,16 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert len(set(expected)) < len(texts) - 15
 
 
+def test_near_duplicates_are_linked_through_texts_without_an_id(spark, monkeypatch):
+    # Each text stands for its fingerprint: 1 and 2 are linked only through a text without an id.
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, _: docs.selectExpr("doc_id", "cast(text as long) as fingerprint"))
+    top = -(1 << 63)
+    rows = [(2, top), (None, top + 3), (1, top + 15), (3, 31 << 40), (3, 31 << 50), (None, 31 << 20), (None, 7 << 20), (4, 7 << 50)]
+    docs = spark.createDataFrame([(i, str(f)) for i, f in rows], "doc_id long, text string")
+    got = {(r.doc_id, r.fingerprint): r.component_id for r in near_duplicates(docs).collect()}
+    assert got == dict(zip(rows, [1, 1, 1, 3, 3, None, None, 3], strict=True))
+
+
 def test_components_of_a_long_chain_and_odd_links(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(5, 5), (7, None), (2, 1), (1, 2), (1, 2)]
     rows = components(spark.createDataFrame(chain, "a long, b long")).collect()
