@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from arealkit.llm.text import map_texts, run_hashes, word_hashes
+from arealkit.llm.text import id_or_text_key, map_texts, run_hashes, word_hashes
 from arealkit.session import stage
 
 # The words at the start of a suffix by which suffixes are chosen and sorted.
@@ -149,12 +149,13 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     The earliest document keeps the passage.  A text of which nothing but white
     space is left goes; all other rows and columns stay, and texts without such
-    passages stay as they are, null ones included.
+    passages stay as they are, null ones included.  Rows without a doc_id are searched
+    too, as documents that come after those with usual ids; equal texts among them count as one document.
     """
-    found = repeated_passages(docs, min_words).groupBy("doc_id", "text_hash").agg(
+    found = repeated_passages(docs.select(id_or_text_key().alias("doc_id"), "text"), min_words).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("first_word", "n_words")).alias("spans"))
     spans = found.select(F.struct("doc_id", "text_hash").alias("_cut_from"), F.col("spans").alias("_cut_spans"))
-    own = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    own = F.struct(id_or_text_key().alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     joined = docs.join(spans.hint("shuffle_hash"), own == F.col("_cut_from"), "left")
 
     @F.arrow_udf("string")

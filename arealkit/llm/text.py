@@ -7,7 +7,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 from xxhash import xxh64_intdigest
@@ -67,6 +68,12 @@ def map_texts(docs: DataFrame, schema: str | StructType,
     return docs.mapInArrow(run, out)
 
 
+def id_or_text_key() -> Column:
+    """The doc_id, or for a row without one a number from 2**62 up that its text determines."""
+    key = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce("doc_id", key)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash per word, the same in every process."""
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))

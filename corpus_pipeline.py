@@ -15,6 +15,7 @@ from arealkit.llm.passages import without_repeats
 from arealkit.llm.pieces import encode_pieces
 from arealkit.llm.queries import tokenizer_path
 from arealkit.llm.simhash import near_duplicates
+from arealkit.llm.text import id_or_text_key
 from arealkit.llm.toxicity import fit_toxicity, toxicity
 from arealkit.session import stage
 from arealkit.sources.tables import read_table
@@ -35,17 +36,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the document with the smallest id of each group of near-duplicates.
 
     Rows that repeat that id and its text become one row; different texts under that id
-    all stay, and so do rows without an id.
+    all stay.  Rows without an id are compared like all others, by a key made from their
+    text that comes after usual ids.
     """
-    groups = near_duplicates(docs, shingle_words=3, max_distance=2)
+    groups = near_duplicates(docs.select(id_or_text_key().alias("doc_id"), "text"), shingle_words=3, max_distance=2)
     kept = stage(groups.where("doc_id = component_id").groupBy("doc_id").count(), "kept-ids")
 
     def rows_of(ids: DataFrame) -> DataFrame:
-        return docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
+        ids = ids.select(F.col("doc_id").alias("_kept"))
+        return docs.join(ids.hint("shuffle_hash"), id_or_text_key() == F.col("_kept"), "left_semi")
 
     # Only ids that come back are compared by their texts.
     again = rows_of(kept.where("count > 1")).dropDuplicates(["doc_id", "text"])
-    return rows_of(kept.where("count = 1")).unionByName(again).unionByName(docs.where("doc_id is null"))
+    return rows_of(kept.where("count = 1")).unionByName(again)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

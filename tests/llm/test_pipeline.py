@@ -65,16 +65,25 @@ def test_one_near_duplicate_stays(spark, folder):
     a, b, c = (prose(rng, 80) for _ in range(3))
     rows = [(1, a), (2, a), (3, b), (3, b), (4, c), (4, prose(rng, 70)), (5, b), (6, None), (7, ""), (None, a), (None, None)]
     left = kept(pipeline.drop_near_duplicates(spark, table(spark, rows), folder))
-    assert sorted(map(str, left)) == sorted(map(str, [(1, a), (3, b), rows[4], rows[5], (6, None), (None, a), (None, None)]))
+    assert sorted(map(str, left)) == sorted(map(str, [(1, a), (3, b), rows[4], rows[5], (6, None)]))
+
+
+def test_one_near_duplicate_stays_of_rows_without_an_id(spark, folder):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, 300) for _ in range(3))
+    rows = [(None, a), (1, a), (None, b), (None, b), (None, b), (None, c), (2, prose(rng, 80))]
+    left = kept(pipeline.drop_near_duplicates(spark, table(spark, rows), folder))
+    assert sorted(map(str, left)) == sorted(map(str, [(1, a), (None, b), (None, c), rows[6]]))
 
 
 def test_repeated_passages_are_cut_from_the_text_that_has_them(spark, folder):
     rng = random.Random(5)
     passage, before, after, short = prose(rng, 60), prose(rng, 100), prose(rng, 30), prose(rng, 20)
     # Id 2 names two texts; only the long one has the passage.
-    rows = [(1, f"{passage} {after}"), (2, f"{before} {passage}"), (2, short), (3, passage), (4, None), (None, passage), (5, "")]
+    rows = [(1, f"{passage} {after}"), (2, f"{before} {passage}"), (2, short), (3, passage), (4, None), (None, passage), (5, ""),
+            (None, f"{short} {passage}"), (None, short), (None, None)]
     left = kept(pipeline.cut_repeated_passages(spark, table(spark, rows), folder))
-    expected = [rows[0], (2, f"{before} "), (2, short), (4, None), (5, ""), (None, passage)]
+    expected = [rows[0], (2, f"{before} "), (2, short), (4, None), (5, ""), (None, f"{short} "), (None, short), (None, None)]
     assert sorted(map(str, left)) == sorted(map(str, expected))
 
 
