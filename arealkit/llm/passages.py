@@ -82,9 +82,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of ``min_words`` words or more that an earlier document has too.
 
     Suffixes are retained where the text itself selects them, about one in
-    twenty.  Sorting them by their leading words brings equal ones side by side.
-    Around those with an equal neighbour the match is extended left and right,
-    window by window, so a passage is found from its first to its last word.
+    twenty.  Sorting them by a hash of their leading words brings equal ones side by side.
+    All windows around those with an equal neighbour are then compared by their
+    hashes, so a passage is found from its first to its last word.
     Exact copies are set aside first and reported as one passage each.
 
     ``docs`` has doc_id and text; other columns are ignored.  Returns one row per
