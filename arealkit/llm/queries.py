@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arealkit.llm.byte_pairs import decode_bytes, encode_bytes
 from arealkit.llm.decontaminate import find_contained
 from arealkit.llm.licences import scan_licences
 from arealkit.llm.neighbours import nearest
@@ -113,3 +114,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items."""
     return find_contained(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every document and the bytes they decode to, as digests."""
+    ranks_file = tokenizer_path("byte_bpe_50k.tiktoken")
+    coded = encode_bytes(read_table(spark, data_dir, "documents"), ranks_file)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(decode_bytes(F.col("ids"), ranks_file), 256).alias("decoded_sha256"))
