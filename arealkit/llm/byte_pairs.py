@@ -26,7 +26,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # The same at white space only, so that a word may hold several matches of SPLIT but never a
 # part of one.  The characters are those that Unicode counts as white space.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 # Texts are taken apart in blocks of about this many characters: the larger, the fewer
@@ -52,7 +52,7 @@ def _token_bytes(ranks_file: str) -> dict[int, bytes]:
 
 def _pack(numbers: Iterable[int]) -> bytes:
     """Numbers under 2**32, compressed by their first bytes, their second bytes, and so on."""
-    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -76,7 +76,7 @@ def _take_apart(ids: list, texts: list[pa.DictionaryArray], sizes: list[int], bl
         if start < end:
             mine = [distinct[i] for i in order[by_home[start:end]]]
             yield {"block": block, "part": part, "ids": None,
-                   "packed": [_pack(list(map(len, mine))), zstandard.compress(b"".join(mine), 1)]}
+                   "packed": [_pack(list(map(len, mine))), zstandard.compress(b"".join(mine), 3)]}
 
 
 def _encoded(row: dict, memo: Memo) -> dict:
