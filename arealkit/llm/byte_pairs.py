@@ -52,7 +52,7 @@ def _token_bytes(ranks_file: str) -> dict[int, bytes]:
 
 def _pack(numbers: Iterable[int]) -> bytes:
     """Numbers under 2**32, compressed by their first bytes, their second bytes, and so on."""
-    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 7)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -76,7 +76,7 @@ def _take_apart(ids: list, texts: list[pa.DictionaryArray], sizes: list[int], bl
         if start < end:
             mine = [distinct[i] for i in order[by_home[start:end]]]
             yield {"block": block, "part": part, "ids": None,
-                   "packed": [_pack(list(map(len, mine))), zstandard.compress(b"".join(mine), 3)]}
+                   "packed": [_pack(list(map(len, mine))), zstandard.compress(b"".join(mine), 7)]}
 
 
 def _encoded(row: dict, memo: Memo) -> dict:
