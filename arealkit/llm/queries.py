@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from arealkit.llm.byte_pairs import decode_bytes, encode_bytes
 from arealkit.llm.decontaminate import find_contained
+from arealkit.llm.lexical import search
 from arealkit.llm.licences import scan_licences
 from arealkit.llm.neighbours import nearest
 from arealkit.llm.passages import repeated_passages
@@ -122,3 +123,8 @@ def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = encode_bytes(read_table(spark, data_dir, "documents"), ranks_file)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(decode_bytes(F.col("ids"), ranks_file), 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
