@@ -9,37 +9,68 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arealkit.functions.nulls import clean_text
-from arealkit.sources.survey import STANDARD, Vintage, in_states, with_standard_codes
+from arealkit.sources.csv_files import read_archived_csv, read_csv
+from arealkit.sources.survey import STANDARD, TEXT_COLUMNS, Vintage, in_states, with_atom_counts, with_standard_codes
 from arealkit.sources.tables import read_table, table_path
 
-EXTRACTS = ("geo_atoms", "cousub_est", "place_est", "census_blocks", "ur_xwalk")
+SURVEY_EXTRACTS = ("geo_atoms", "cousub_est", "place_est")
+EXTRACTS = (*SURVEY_EXTRACTS, "census_blocks", "ur_xwalk")
 
-# Codes and names; every other column of an extract is a whole number.
-TEXT_COLUMNS = ("GISJOIN", "STUSAB", "STATEA", "COUNTYA", "COUSUBA", "PLACEA", "NAME_E", "GEOCODE", "TRACTA", "BLOCKA",
-                "county", "tract", "block", "cntyname", "ur")
+# Column of the loaded tables with the cells that could not be read: their field and original text.
+UNREADABLE = "unreadable"
 
 
-def read_extract(spark: SparkSession, path: str, vintage: Vintage = STANDARD) -> DataFrame:
-    """Typed rows of one extract: a CSV file, compressed or not, or a folder of them.
+def typed(raw: DataFrame, vintage: Vintage = STANDARD) -> DataFrame:
+    """Typed rows of an extract that was read as text.
 
-    Columns are found by their header.  Text is trimmed, and empty cells and ``NA``
-    are null.  A count that is no whole number stops the load, as do files of one
-    folder whose headers differ.
+    Text is trimmed, and empty cells and ``NA`` are null.  A count that is no whole number
+    becomes null too, and ``unreadable`` lists such cells of the row (null if there are none).
     """
-    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', enforceSchema=False)
-    typed = raw.select(*[
-        clean_text(F.col(f"`{c}`")).cast("string" if c in TEXT_COLUMNS else "bigint").alias(c) for c in raw.columns])
-    state = "STATEA" if "STATEA" in raw.columns else "substring(county, 1, 2)"
-    return in_states(with_standard_codes(typed, vintage), vintage, state)
+    raw = with_standard_codes(raw.select(*[clean_text(F.col(f"`{c}`")).alias(c) for c in raw.columns]), vintage)
+    counts = [c for c in raw.columns if c not in TEXT_COLUMNS]
+    lost = F.filter(F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"`{c}`").alias("value")) for c in counts]),
+                    lambda cell: cell.value.isNotNull() & cell.value.try_cast("bigint").isNull())
+    rows = raw.select(*[F.col(f"`{c}`") if c in TEXT_COLUMNS else F.col(f"`{c}`").try_cast("bigint").alias(c) for c in raw.columns],
+                      F.when(F.size(lost) > 0, lost).alias(UNREADABLE))
+    return in_states(rows, vintage, "STATEA" if "STATEA" in raw.columns else "substring(county, 1, 2)")
+
+
+def read_extract(spark: SparkSession, path: str, vintage: Vintage = STANDARD) -> DataFrame:
+    """Typed rows of one extract: a CSV file, compressed or not, or a folder of them."""
+    return typed(read_csv(spark, path), vintage)
+
+
+def unreadable_cells(table: DataFrame, name: str) -> DataFrame:
+    """The cells of a loaded table that could not be read: file, row_key, field and value."""
+    key = F.concat_ws("/", *(["GISJOIN"] if "GISJOIN" in table.columns else ["county", "tract", "block"]))
+    lost = table.where(F.col(UNREADABLE).isNotNull())
+    return lost.select(F.lit(name).alias("file"), key.alias("row_key"), F.inline(UNREADABLE))
+
+
+def _load(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, vintage: Vintage) -> None:
+    for name, cells in raw.items():
+        if name == "geo_atoms" and vintage.atoms:
+            cells = with_atom_counts(cells, vintage.atoms)
+        typed(cells, vintage).write.parquet(table_path(out_dir, name))
+    lost = [unreadable_cells(read_table(spark, out_dir, name), name) for name in raw]
+    reduce(DataFrame.unionByName, lost).write.parquet(table_path(out_dir, "unreadable_cells"))
 
 
 def load_extracts(spark: SparkSession, csv_dir: str, out_dir: str, vintage: Vintage = STANDARD) -> None:
     """Write ``<csv_dir>/<name>.csv.gz`` (file or folder) of every extract as a typed table in ``out_dir``.
 
-    The tables carry the library's table codes.  A table that exists already is an error.
+    The tables carry the library's table codes.  Cells that could not be read are null there, and
+    the table ``unreadable_cells`` lists them for review.  A table that exists already is an error.
+    """
+    _load(spark, {name: read_csv(spark, f"{csv_dir}/{name}.csv.gz") for name in EXTRACTS}, out_dir, vintage)
+
+
+def load_archive(spark: SparkSession, archive: str, out_dir: str, vintage: Vintage = STANDARD) -> None:
+    """Write the survey tables of a zip archive as typed tables in ``out_dir``, like :func:`load_extracts`.
+
+    Each table is the archive's CSV file, or files, with the table's name in its own.
     """
-    for name in EXTRACTS:
-        read_extract(spark, f"{csv_dir}/{name}.csv.gz", vintage).write.parquet(table_path(out_dir, name))
+    _load(spark, {name: read_archived_csv(spark, archive, name) for name in SURVEY_EXTRACTS}, out_dir, vintage)
 
 
 def column_report(table: DataFrame, name: str) -> DataFrame:
@@ -59,7 +90,7 @@ def arrival_report(spark: SparkSession, data_dir: str, header: DataFrame) -> Dat
     ``header`` gives the readable ``name`` of each ``column_code``; it is as small as
     the variable dictionary.
     """
-    found = reduce(DataFrame.unionByName, [column_report(read_table(spark, data_dir, n), n) for n in EXTRACTS])
+    found = reduce(DataFrame.unionByName, [column_report(read_table(spark, data_dir, n).drop(UNREADABLE), n) for n in EXTRACTS])
     names = header.select(F.col("column_code").alias("field"), "name")
     return found.join(F.broadcast(names), "field", "left").select(
         "file", "field", "name", "n_rows", "n_null", "smallest", "largest", "total")

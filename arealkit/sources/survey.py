@@ -14,16 +14,51 @@ from pyspark.sql import functions as F
 
 from arealkit.sources.tables import read_table
 
+# Codes and names; every other column of an extract is a whole number.
+TEXT_COLUMNS = ("GISJOIN", "STUSAB", "STATEA", "COUNTYA", "COUSUBA", "PLACEA", "NAME_E", "GEOCODE", "TRACTA", "BLOCKA",
+                "county", "tract", "block", "cntyname", "ur")
+
+
+@dataclass(frozen=True)
+class AtomTables:
+    """Table codes of the atoms' counts, for extracts whose columns have coded names."""
+
+    population: str
+    race: str
+    housing_units: str
+    tenure: str
+
+
+# Table and column number of each count of the atoms.
+ATOM_COLUMNS = {
+    "totpop": ("population", 1),
+    "race_white_alone": ("race", 2),
+    "race_black_alone": ("race", 3),
+    "race_aian_alone": ("race", 4),
+    "race_asian_alone": ("race", 5),
+    "race_nhopi_alone": ("race", 6),
+    "race_sor_alone": ("race", 7),
+    "race_two_more": ("race", 8),
+    "hu": ("housing_units", 1),
+    "hh": ("tenure", 1),
+    "hh_own": ("tenure", 2),
+    "hh_rent": ("tenure", 3),
+}
+
 
 @dataclass(frozen=True)
 class Vintage:
-    """Table codes of a vintage, and the state codes to work on (None: all states)."""
+    """Table codes of a vintage, and the state codes to work on (None: all states).
+
+    ``atoms`` is needed only where the atoms' extract has coded column names.
+    """
 
     sex_by_age: str = "QK7N"
     income: str = "QL2P"
     home_value: str = "QM5R"
     gross_rent: str = "QN8S"
     states: tuple[str, ...] | None = None
+    atoms: AtomTables | None = None
 
 
 STANDARD = Vintage()
@@ -45,6 +80,19 @@ def with_standard_codes(df: DataFrame, vintage: Vintage) -> DataFrame:
     return df
 
 
+def with_atom_counts(df: DataFrame, tables: AtomTables) -> DataFrame:
+    """Give the atoms' counts their plain names; other coded columns, such as margins of error, are left out.
+
+    A count's column has its table code, an ``E`` and its three-digit number somewhere in its
+    name.  A count for which no column or several match is an error that names it.
+    """
+    codes = {count: f"{getattr(tables, table)}E{number:03}" for count, (table, number) in ATOM_COLUMNS.items()}
+    found = {count: [c for c in df.columns if code in c] for count, code in codes.items()}
+    if unclear := [f"{count} ({codes[count]}: {', '.join(cs) or 'no column'})" for count, cs in found.items() if len(cs) != 1]:
+        raise ValueError(f"no single column for {'; '.join(unclear)}")
+    return df.select(*[c for c in df.columns if c in TEXT_COLUMNS], *[F.col(f"`{c}`").alias(count) for count, (c,) in found.items()])
+
+
 def read_survey(spark: SparkSession, data_dir: str, name: str, vintage: Vintage = STANDARD) -> DataFrame:
     """One survey table (or the variable dictionary) of a vintage, for its states."""
     df = with_standard_codes(read_table(spark, data_dir, name), vintage)

@@ -41,7 +41,7 @@ def test_chosen_states_get_the_same_seeds(spark, tiny_dir):
 def test_extracts_keep_zeros_and_line_breaks(spark, tmp_path):
     text = ('STATEA,QK7NE001,NAME_E\n05,7," Ash, ""old""\nand new "\n06,NA,NA\n07,,\n')
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode()))
-    got = read_extract(spark, str(tmp_path / "a.csv.gz"))
+    got = read_extract(spark, str(tmp_path / "a.csv.gz")).drop("unreadable")
     assert rows(got) == [("05", 7, 'Ash, "old"\nand new'), ("06", None, None), ("07", None, None)]
     assert read_extract(spark, str(tmp_path / "a.csv.gz"), Vintage(states=("06",))).count() == 1
     assert rows(column_report(got, "a")) == [
