@@ -40,6 +40,19 @@ def unit_lookup(units: DataFrame) -> DataFrame:
     ).distinct().drop("gisjoin")
 
 
+def with_single_units(units: DataFrame) -> DataFrame:
+    """The same memberships, but reading a geography that is listed for several units is an error naming them.
+
+    A piece of such a geography counts for each of the units, so that national totals count it twice.
+    The test is part of the plan: it costs one aggregation and no job of its own.
+    """
+    listed = units.groupBy("level", "gisjoin", "statea", "countya", "cousuba", "placea").agg(
+        F.min("unit_id").alias("_first"), F.max("unit_id").alias("_last"))
+    message = F.format_string("%s %s is listed for the units %s and %s", "level", "gisjoin", "_first", "_last")
+    unit = F.when(F.col("_first") == F.col("_last"), F.col("_first")).otherwise(F.raise_error(message))
+    return listed.select("level", "gisjoin", "statea", "countya", "cousuba", "placea", unit.alias("unit_id"))
+
+
 def assign_units(parts: DataFrame, units: DataFrame) -> DataFrame:
     """Add ``unit_id`` and ``level`` to each row of ``parts``.
 

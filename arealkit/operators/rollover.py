@@ -40,6 +40,30 @@ def current_geography(geo: DataFrame, level: str) -> DataFrame:
     return geo
 
 
+def file_states(cover: DataFrame) -> DataFrame:
+    """States each list file speaks for, with codes repaired to two digits: (list_state, STATEA)."""
+    return (
+        cover.where(F.col("STATEA").isNotNull())
+        .select("list_state", zero_pad(F.col("STATEA"), STATE_WIDTH).alias("STATEA"))
+        .distinct()
+    )
+
+
+def input_digests(geo: DataFrame, cover: DataFrame, level: str) -> DataFrame:
+    """``(list_state, digest)``: changes whenever a file's list or the geography of its states does.
+
+    The digest adds up hashes of rows, so it doesn't depend on their order, and each task sums its own
+    rows before anything is shuffled.
+    """
+    cur = current_geography(geo, level).join(F.broadcast(file_states(cover)), "STATEA")
+    # Sorted, since files may list their columns in any order.
+    parts = [df.select("list_state", F.lit(part).alias("_part"), F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)").alias("_hash"))
+             for part, df in enumerate((cover, cur))]
+    sums = [F.concat_ws("/", F.count(F.when(F.col("_part") == part, 1)), F.sum(F.when(F.col("_part") == part, F.col("_hash"))))
+            for part in range(2)]
+    return parts[0].unionByName(parts[1]).groupBy("list_state").agg(F.concat_ws(";", *sums).alias("digest"))
+
+
 def rollover(geo: DataFrame, cover: DataFrame, level: str) -> DataFrame:
     """Roll one level's cleaned list over to the current geography.
 
@@ -47,16 +71,10 @@ def rollover(geo: DataFrame, cover: DataFrame, level: str) -> DataFrame:
     """
     key = KEY_COLUMN[level]
     cur = current_geography(geo, level)
-    # States each file speaks for, with codes repaired to two digits.
-    file_states = (
-        cover.where(F.col("STATEA").isNotNull())
-        .select("list_state", zero_pad(F.col("STATEA"), STATE_WIDTH).alias("STATEA"))
-        .distinct()
-    )
     # At most one row per (list file, two-digit state code), whatever the data
     # volume: broadcast it, so the geography is never shuffled on the few
     # state codes (one task per state, with one state far larger than the rest).
-    cur_per_file = cur.join(F.broadcast(file_states), "STATEA")
+    cur_per_file = cur.join(F.broadcast(file_states(cover)), "STATEA")
     old = (
         cover.select("list_state", F.col(key).alias("GISJOIN"), "unit_id", "unit_name")
         .distinct()

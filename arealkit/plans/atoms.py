@@ -45,9 +45,15 @@ def unit_totals_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.unit_totals_all(assigned_atoms(spark, data_dir))
 
 
-def unit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve counts summed over each covered unit's atoms."""
-    return totals.unit_totals(assigned_atoms(spark, data_dir))
+def unit_totals(spark: SparkSession, data_dir: str, single_units: bool = False) -> DataFrame:
+    """The twelve counts summed over each covered unit's atoms.
+
+    With ``single_units`` a geography that is listed for several units stops the totals with its
+    name, instead of counting for each of them.
+    """
+    units = load_units(spark, data_dir)
+    return totals.unit_totals(assign.assign_atoms(
+        load_atoms(spark, data_dir), assign.with_single_units(units) if single_units else units))
 
 
 def share_weights(spark: SparkSession, data_dir: str) -> DataFrame:

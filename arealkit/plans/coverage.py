@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +96,27 @@ def units_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_checks.units_per_level(unit_geography_long(spark, data_dir))
 
 
-def coverage_update_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def changed_lists(spark: SparkSession, digests: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """List files whose digest differs from the one stored at ``path``, and all digests known after this run.
+
+    There is one digest per list file and level, so they are kept on the driver while
+    the table that they came from is replaced.
+    """
+    schema = "level string, list_state string, digest string"
+    new = digests.select("level", "list_state", "digest").collect()
+    try:
+        old = spark.read.schema(schema).parquet(path).collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        old = []
+    changed = [r for r in new if r not in old]
+    known = {(r.level, r.list_state): r for r in [*old, *new]}
+    return spark.createDataFrame(changed, schema), spark.createDataFrame(list(known.values()), schema)
+
+
+def coverage_update_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        states: tuple[str, ...] | None = None, only_changed: bool = False) -> DataFrame:
     """Yearly coverage update: write rolled-over lists, dropped lists, denominators and list checks.
 
     Per-state lists are written partitioned by state with dynamic partition
@@ -105,25 +126,38 @@ def coverage_update_run(spark: SparkSession, data_dir: str, out_dir: str | None
     before estimation: rows with malformed keys (quarantined), exact repeated
     rows of each list, geographies claimed by two units, units spelled two
     ways, the per-state change counts, and the cleaned long table (Parquet).
-    Returns one row per written output with its row count.
+
+    ``states`` names the list files to roll over (their state abbreviations; None: all), and
+    ``only_changed`` leaves out those whose list and geography are the same as in the last run into
+    ``out_dir``.  Other states keep the lists written before.  The national files always cover all
+    states.  Returns one row per written output with its row count.
     """
     out = run_output_dir(spark, out_dir)
     covers = _covers(spark, data_dir)
+    geos = {lv: read_table(spark, data_dir, GEO_TABLE[lv]) for lv in LEVELS}
     cov_long = coverage_long(spark, data_dir)
+    chosen = F.lit(True) if states is None else F.col("list_state").isin(*states)
+    digests = reduce(DataFrame.unionByName, [
+        rollover.input_digests(geos[lv], covers[lv], lv).withColumn("level", F.lit(lv)) for lv in LEVELS]).where(chosen)
+    changed, known = changed_lists(spark, digests, os.path.join(out, "input_digests"))
     written = []
     rolled_all, dropped_all = {}, []
     for lv in LEVELS:
-        geo = read_table(spark, data_dir, GEO_TABLE[lv])
-        rolled = rolled_all[lv] = rollover.rollover(geo, covers[lv], lv)
+        rolled = rolled_all[lv] = rollover.rollover(geos[lv], covers[lv], lv)
+        if only_changed:
+            mine = changed.where(F.col("level") == lv).select(F.col("list_state").alias("_file"))
+            rolled = rolled.join(F.broadcast(mine), F.col("list_state").eqNullSafe(F.col("_file")), "left_semi")
         path = os.path.join(out, f"{lv}_lhds")
-        written.append(sinks.write_per_state_csv(rolled, path, "list_state", f"{lv}_lhds"))
-        gone = rollover.dropped(geo, covers[lv], lv)
+        written.append(sinks.write_per_state_csv(rolled.where(chosen), path, "list_state", f"{lv}_lhds"))
+        gone = rollover.dropped(geos[lv], covers[lv], lv)
         dropped_all.append(gone)
         written.append(sinks.write_national_csv(gone, os.path.join(out, f"dropped_{lv}"), f"dropped_{lv}",
                                                 null_value="NA"))
         repeats = coverage_checks.repeated_rows(read_table(spark, data_dir, COVER_TABLE[lv]))
         written.append(sinks.write_national_csv(repeats, os.path.join(out, f"repeated_{lv}"), f"repeated_{lv}",
                                                 null_value="NA"))
+    # Stored once the lists are written, so that a run that stopped before is done again.
+    known.write.mode("overwrite").parquet(os.path.join(out, "input_digests"))
     written.append(sinks.write_national_csv(
         coverage_checks.malformed_keys(cov_long), os.path.join(out, "quarantine_keys"), "quarantine_keys"))
     checks = {

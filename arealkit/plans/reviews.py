@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from arealkit.functions.codes import key_state
 from arealkit.functions.nulls import strict_sum
+from arealkit.operators.names import closest_names
 from arealkit.plans import atoms, coverage
 from arealkit.sources.coverage import KEY_COLUMN, LEVELS, NAME_COLUMN
 
@@ -55,21 +56,19 @@ def new_record_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_record_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every dropped record: whether its unit lives on, and the uncovered geography with the closest name.
 
-    Names are compared within a level and state only.  The closest one is kept while the
-    pairs are made, so they are never shuffled or stored.
+    Names are compared within a level and state only, without case.
     """
     gone = coverage.dropped_records(spark, data_dir).groupBy("level", "gisjoin", "unit_id").agg(F.min("name").alias("name"))
     rolled = rolled_rows(spark, data_dir)
     living = rolled.where("unit_id IS NOT NULL").select("unit_id", "level", "gisjoin").distinct().groupBy("unit_id").agg(
         F.count(F.lit(1)).alias("n_current"))
     free = rolled.groupBy("level", "gisjoin").agg(F.min("name").alias("_name"), F.count("unit_id").alias("_n")).where("_n = 0").select(
-        "level", key_state("gisjoin").alias("_state"), F.col("gisjoin").alias("candidate"), F.lower("_name").alias("_name"))
-    names = gone.where("name IS NOT NULL").select("level", key_state("gisjoin").alias("_state"), F.lower("name").alias("_gone")).distinct()
-    closest = names.join(free.where("_name IS NOT NULL"), ["level", "_state"]).groupBy("level", "_state", "_gone").agg(
-        F.min(F.struct(F.levenshtein("_gone", "_name").alias("distance"), "candidate")).alias("_best"))
+        "level", key_state("gisjoin").alias("_state"), F.col("gisjoin").alias("candidate"), F.lower("_name").alias("name"))
+    names = gone.select("level", key_state("gisjoin").alias("_state"), F.lower("name").alias("wanted")).distinct()
+    closest = closest_names(names, free, ["level", "_state"])
     return (
-        gone.withColumns({"_state": key_state("gisjoin"), "_gone": F.lower("name")})
-        .join(closest, ["level", "_state", "_gone"], "left").join(living, "unit_id", "left")
+        gone.withColumns({"_state": key_state("gisjoin"), "wanted": F.lower("name")})
+        .join(closest, ["level", "_state", "wanted"], "left").join(living, "unit_id", "left")
         .select("level", "gisjoin", "unit_id", "name", F.coalesce("n_current", F.lit(0)).cast("bigint").alias("n_current"),
-                F.expr("if(n_current IS NULL, 'eliminated', 'reduced')").alias("outcome"), "_best.candidate", "_best.distance")
+                F.expr("if(n_current IS NULL, 'eliminated', 'reduced')").alias("outcome"), "candidate", "distance")
     )
