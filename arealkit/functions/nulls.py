@@ -35,6 +35,12 @@ def strict_sum(col: Column | str) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
 
 
+def strict_sum_if(condition: Column, col: str) -> Column:
+    """Strict sum over the rows that meet the condition; 0 if none does."""
+    missing = F.count(F.when(condition & F.col(col).isNull(), 1))
+    return F.when(missing == 0, F.coalesce(F.sum(F.when(condition, F.col(col))), F.lit(0)))
+
+
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as double; 0.0 when ``den`` is 0; null when either is null."""
     n = F.col(num) if isinstance(num, str) else num

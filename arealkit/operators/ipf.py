@@ -32,11 +32,14 @@ sent), so each problem's result and iteration count equal a solo run.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from arealkit.session import keep
@@ -185,8 +188,44 @@ def _pass(prepared: DataFrame, factor_rows, pass_no: int) -> list:
     return sums.collect()
 
 
+class SavedPasses:
+    """The factor vectors after each pass of a fit, so that a stopped run can go on where it was.
+
+    They are kept as one row a pass in a table at ``path``, and only used again for problems with the
+    same margins, size and zeros.  A few short vectors per problem are all that is stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, summary: list[Row]):
+        self.spark, self.path = spark, path
+        self.problems = hashlib.sha256("\n".join(sorted(map(str, summary))).encode()).hexdigest()
+
+    def last(self) -> tuple[int, dict, dict]:
+        """Number, state and results of the last pass that was saved for these problems."""
+        try:
+            saved = self.spark.read.schema("problems string, pass int, state string").parquet(self.path)
+            row = saved.where(F.col("problems") == self.problems).orderBy(F.desc("pass")).first()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            row = None
+        if row is None:
+            return 0, {}, {}
+        state, results = json.loads(row.state)
+        return row["pass"], {
+            tuple(key): {"C": np.array(c), "b": [np.array(v) for v in b], "colcheck": colcheck, "done": done}
+            for key, c, b, colcheck, done in state
+        }, {tuple(key): (np.array(b), iterations, check) for key, b, iterations, check in results}
+
+    def save(self, pass_no: int, state: dict, results: dict) -> None:
+        stored = json.dumps([
+            [[key, st["C"].tolist(), [b.tolist() for b in st["b"]], st["colcheck"], st["done"]] for key, st in state.items()],
+            [[key, b.tolist(), iterations, check] for key, (b, iterations, check) in results.items()]])
+        row = self.spark.createDataFrame([(self.problems, pass_no, stored)], "problems string, pass int, state string")
+        row.coalesce(1).write.mode("append").parquet(self.path)
+
+
 def fit(spark: SparkSession, rows: DataFrame, col_controls: DataFrame,
-        maxiter: int = MAXITER, closure: float = CLOSURE) -> FitResult:
+        maxiter: int = MAXITER, closure: float = CLOSURE, saved_passes: str | None = None) -> FitResult:
     """Fit every problem of ``rows`` to its margins, or keep its seed when they disagree.
 
     ``rows``: ``(STUSAB, family, unit_id, seed array<double>, row_control double,
@@ -194,6 +233,8 @@ def fit(spark: SparkSession, rows: DataFrame, col_controls: DataFrame,
     ``col_controls``: ``(STUSAB, family, col_control array<double>)``.
     A problem is fitted only when every seed and margin is present, every row
     has a margin, and the row margins sum exactly to the column margins.
+    With ``saved_passes``, a path, each pass is saved there, and a run that was stopped
+    goes on after its last saved pass.
     """
     # Rows are read once per pass; keep them cached (their lineage is short:
     # the checkpointed seeds plus a join, so a lost block is cheap to rebuild).
@@ -218,6 +259,10 @@ def fit(spark: SparkSession, rows: DataFrame, col_controls: DataFrame,
 
     results = {}
     pass_no = 0
+    if saved_passes:
+        passes = SavedPasses(spark, saved_passes, summary)
+        pass_no, saved_state, results = passes.last()
+        state.update(saved_state)
     while any(not st["done"] for st in state.values()):
         pass_no += 1
         active = [(k, st) for k, st in state.items() if not st["done"]]
@@ -247,6 +292,8 @@ def fit(spark: SparkSession, rows: DataFrame, col_controls: DataFrame,
             # b[t] is the column factor vector after iteration t (b[0] = ones);
             # at most maxiter + 1 short vectors per problem.
             st["b"].append(b_new)
+        if saved_passes:
+            passes.save(pass_no, state, results)
 
     final_rows = [(k[0], k[1], v[0].tolist(), 1) for k, v in results.items()]
     final = spark.createDataFrame(final_rows, _FINAL_SCHEMA)

@@ -133,12 +133,13 @@ class Calibration:
     diagnostics: DataFrame
 
 
-def calibrate(spark: SparkSession, inputs: Inputs, families=None) -> Calibration:
+def calibrate(spark: SparkSession, inputs: Inputs, families=None, saved_passes: str | None = None) -> Calibration:
     """Two-stage calibration of ``families`` (default: all families of ``inputs``).
 
     The age families are fitted to the rounded sex estimates, so when they
     are wanted the sex family is fitted alone first; the other unit-margin
     families do not depend on it and share the passes of the second fit.
+    ``saved_passes`` is a path where both fits save their passes, see :func:`arealkit.operators.ipf.fit`.
     """
     wanted = fam.required(families if families is not None else inputs.families)
     missing = [f.name for f in wanted if f not in inputs.families]
@@ -165,7 +166,7 @@ def calibrate(spark: SparkSession, inputs: Inputs, families=None) -> Calibration
     lead = (fam.SEX,) if second else first
     rest = tuple(f for f in first if f not in lead)
 
-    fit1 = ipf.fit(spark, unit_margin_rows(lead), seeds.family_col_controls(col_cells, lead))
+    fit1 = ipf.fit(spark, unit_margin_rows(lead), seeds.family_col_controls(col_cells, lead), saved_passes=saved_passes)
     cells1 = _finish(fit1.cells)
     if not (second or rest):
         return Calibration(cells=cells1, gate=fit1.gate, diagnostics=fit1.diagnostics)
@@ -183,7 +184,7 @@ def calibrate(spark: SparkSession, inputs: Inputs, families=None) -> Calibration
         )
         rows2.append(_with_controls(seeds.family_rows(seed_cells, second), sex_margins))
     union = rows2[0] if len(rows2) == 1 else rows2[0].unionByName(rows2[1])
-    fit2 = ipf.fit(spark, union, seeds.family_col_controls(col_cells, rest + second))
+    fit2 = ipf.fit(spark, union, seeds.family_col_controls(col_cells, rest + second), saved_passes=saved_passes)
     return Calibration(
         cells=cells1.unionByName(_finish(fit2.cells)),
         gate=fit1.gate.unionByName(fit2.gate),
@@ -344,7 +345,7 @@ def state_summary(spark: SparkSession, data_dir: str, vintage: Vintage = STANDAR
 
 
 def estimation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   vintage: Vintage = STANDARD) -> DataFrame:
+                   vintage: Vintage = STANDARD, resumable: bool = False) -> DataFrame:
     """Yearly estimation: compute every estimate once and write all estimate files.
 
     Writes unit totals, share weights, the five estimate files, the long
@@ -355,18 +356,21 @@ def estimation_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     still feed the estimates: the survey figures are published as they are,
     and the calibration absorbs small disagreements.
     ``vintage`` names the table codes of the survey tables and the states to run.
+    A ``resumable`` run saves each pass of the calibration under ``out_dir``; started again after it was
+    stopped, it goes on with the next pass.
     Returns one row per written output with its row count.
     """
     with temporary_tables():
-        written = _write_estimates(spark, data_dir, run_output_dir(spark, out_dir), vintage)
+        written = _write_estimates(spark, data_dir, run_output_dir(spark, out_dir), vintage, resumable)
     return spark.createDataFrame(written, "output string, path string, rows bigint")
 
 
-def _write_estimates(spark: SparkSession, data_dir: str, out: str, vintage: Vintage) -> list[tuple[str, str, int]]:
+def _write_estimates(spark: SparkSession, data_dir: str, out: str, vintage: Vintage,
+                     resumable: bool) -> list[tuple[str, str, int]]:
     from arealkit.plans import blocks, checks, profiles
 
     inputs = estimation_inputs(spark, data_dir, vintage=vintage)
-    cal = calibrate(spark, inputs)
+    cal = calibrate(spark, inputs, saved_passes=os.path.join(out, "calibration_passes") if resumable else None)
     cells = stage(cal.cells, "cells")
     names = bin_names(spark, data_dir, vintage)
     header = header_standardisation(spark, data_dir, vintage)

@@ -60,6 +60,33 @@ def test_golden_tables(spark):
                 assert math.isclose(got, v, abs_tol=2e-8), (name, i, j, got, v)
 
 
+@pytest.mark.parametrize("stop_after", [1, 4])
+def test_a_stopped_fit_goes_on_with_the_next_pass(spark, tmp_path, monkeypatch, stop_after):
+    path, frames = str(tmp_path / "passes"), _frames(spark, {k: GOLDEN[k][:3] for k in "AC"})
+    one_pass, seen, stopped = ipf._pass, [], []
+
+    def interrupted(prepared, factors, pass_no):
+        seen.append(pass_no)
+        if not stopped and len(seen) > stop_after:
+            stopped.append(pass_no)
+            raise RuntimeError("stopped")
+        return one_pass(prepared, factors, pass_no)
+
+    monkeypatch.setattr(ipf, "_pass", interrupted)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ipf.fit(spark, *frames, saved_passes=path)
+    result = ipf.fit(spark, *frames, saved_passes=path)
+    assert seen == [*range(1, stop_after + 2), *range(stop_after + 1, 6)]
+    whole = ipf.fit(spark, *frames)
+    assert _cells(result) == _cells(whole)
+    assert sorted(result.diagnostics.collect()) == sorted(whole.diagnostics.collect())
+    # Other margins are other problems: nothing saved is used for them.
+    seen.clear()
+    other = _frames(spark, {"A": ([[10, 20], [30, 40]], [41, 60], [45, 56])})
+    ipf.fit(spark, *other, saved_passes=path)
+    assert seen[0] == 1
+
+
 def test_disagreeing_margins_keep_the_seed(spark):
     rows, cols = _frames(spark, {"G": ([[10, 20], [30, 40]], [40, 60], [45, 56])})
     res = ipf.fit(spark, rows, cols)
