@@ -54,7 +54,7 @@ SCHEMA = ("n_words long, phrases array<struct<label: string, first_word: long>>,
 
 
 class Automaton:
-    """All runs of words of several templates, each state with the places where its run ends."""
+    """All runs of words of several templates, each state with all places where its run ends."""
 
     def __init__(self, templates: list[list[bytes]]):
         self.ids = {w: i for i, w in enumerate(sorted({w for t in templates for w in t}), 1)}
@@ -64,10 +64,10 @@ class Automaton:
             state = 0
             for end, word in enumerate(words, 1):
                 state = self._extend(state, self.ids[word])
-                self.ends[state].setdefault(number, end)
+                self.ends[state].setdefault(number, set()).add(end)
         for state in sorted(range(1, len(self.step)), key=self.length.__getitem__, reverse=True):
-            for number, end in self.ends[state].items():
-                self.ends[self.link[state]].setdefault(number, end)
+            for number, ends in self.ends[state].items():
+                self.ends[self.link[state]].setdefault(number, set()).update(ends)
 
     def _new(self, length: int, step: dict[int, int], link: int) -> int:
         self.step.append(step)
@@ -125,7 +125,7 @@ class Scanner:
         named += [(k, t.encode().split()) for k, texts in templates.items() for t in texts]
         self.labels, self.words = [k for k, _ in named], [w for _, w in named]
         self.automaton = Automaton(self.words)
-        self.shortest = min(map(len, self.words))
+        self.shortest = min(min_match, *map(len, self.words))
         self.min_match, self.max_gap, self.min_coverage = min_match, max_gap, min_coverage
         # A phrase ends wherever the longest match is in a state whose runs end with the phrase.
         self.phrases_at = [[p for p in range(self.n_phrases) if ends.get(p) == len(self.words[p])]
@@ -135,7 +135,7 @@ class Scanner:
         found, auto = {}, self.automaton
         while state > 0:
             for p in range(self.n_phrases):
-                if auto.ends[state].get(p) == len(self.words[p]) == auto.length[state]:
+                if auto.length[state] == len(self.words[p]) in auto.ends[state].get(p, ()):
                     found[p] = len(self.words[p])
             state = auto.link[state]
         return found
@@ -170,17 +170,20 @@ class Scanner:
                 spans.append((self.labels[number], first, after - 1, min(share, 1.0)))
 
         for first, after, state in matches:
-            for number, end in self.automaton.ends[state].items():
+            for number, ends in self.automaton.ends[state].items():
                 if number < self.n_phrases:
                     continue
-                start, chain = end - (after - first), open_chains.get(number)
-                if chain:
-                    common = max(0, chain[1] - first, chain[2] - start)  # words that both matches cover
-                    if first - chain[1] <= self.max_gap and end > chain[2] and common < after - first:
+                if chain := open_chains.get(number):
+                    # Wording that the template repeats has several places in it: of those that are
+                    # still to come, the match gets the one as far on as it is in the text.
+                    expected = chain[2] + after - chain[1]
+                    end = min((e for e in ends if e > chain[2]), key=lambda e: (abs(e - expected), e), default=0)
+                    common = max(0, chain[1] - first, chain[2] - (end - (after - first)))  # words that both matches cover
+                    if first - chain[1] <= self.max_gap and end and common < after - first:
                         chain[1:] = after, end, chain[3] + after - first - common
                         continue
                     close(number)
-                open_chains[number] = [first, after, end, after - first]
+                open_chains[number] = [first, after, min(ends), after - first]
         for number in list(open_chains):
             close(number)
         return sorted(set(spans), key=lambda s: (s[1], s[0], s[2]))
