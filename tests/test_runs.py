@@ -80,7 +80,7 @@ def test_hand_kept_csv_lists(spark, tmp_path):
 
 def test_estimation_run_writes_every_file(spark, tiny_dir, tmp_path):
     out = str(tmp_path / "estimates")
-    got = _counts(estimates.estimation_run(spark, tiny_dir, out))
+    got = _counts(estimates.estimation_run(spark, tiny_dir, out, resumable=True))
     assert got["ipf_sex"] == estimates.sex_estimates(spark, tiny_dir).count()
     assert got["ipf_hhincome"] == estimates.hhincome_estimates(spark, tiny_dir).count()
     assert got["estimates_long"] == estimates.estimates_long(spark, tiny_dir).count()
