@@ -1,4 +1,4 @@
-"""Benchmark decontamination: MinHash containment search by document size, checked on the shingles."""
+"""Benchmark decontamination: MinHash containment search by item size, checked on the shingles."""
 
 from __future__ import annotations
 
@@ -9,120 +9,96 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealkit.llm.text import map_texts, plain_words, run_hashes, word_hashes
+from arealkit.session import stage
 
-# Test items that every task holds at one time; more are searched for block by block.
-ITEMS_AT_ONCE = 50_000
-# Items with fewer shingles are looked up by all of them, since a signature may keep none of so few.
-FEW_SHINGLES = 16
+# Bits of the filter that every task holds, as a power of two: 16 MB at most, however many items there are.
+MOST_FILTER_BITS = 27
 
 
-def shingle_hashes(words: list[bytes], shingle_words: int) -> np.ndarray:
-    """Distinct hashes of the runs of words; of all words together if they are fewer."""
-    return np.unique(run_hashes(word_hashes(words), min(shingle_words, len(words)))) if words else np.empty(0, np.uint64)
+def _shingles(words: list[bytes], size: int, places: np.ndarray) -> list[bytes]:
+    return [b" ".join(words[i : i + size]) for i in places.tolist()]
 
 
-def shingle_set(words: list[bytes], size: int) -> set[tuple]:
-    return set(zip(*(words[i:] for i in range(size)))) if words else set()
+def _item_shingles(texts: list[str], shingle_words: int) -> Iterator[tuple]:
+    """Number of words, number of distinct shingles, and those with their hashes."""
+    for text in texts:
+        words = plain_words(text)
+        size = min(shingle_words, len(words))
+        hashes = run_hashes(word_hashes(words), size) if words else np.empty(0, np.uint64)
+        distinct = dict(zip(_shingles(words, size, np.arange(len(hashes))), hashes.view(np.int64).tolist()))
+        yield len(words), len(distinct), list(distinct.items())
 
 
-def signature(hashes: np.ndarray, size_class: int) -> np.ndarray:
-    """MinHash signature for texts of up to 2**size_class shingles: the least hash of each bin.
+def _sketched(items: DataFrame, shingle_words: int, min_containment: float) -> DataFrame:
+    """One row per item and distinct shingle, and whether the shingle is in the item's sketch.
 
-    ``hashes`` are sorted and their leading bits name the bin.  There are two bins
-    per shingle of the largest text in the class, so a long document's signature is
-    long enough to show a short item inside it: each common shingle is kept with a
-    chance of 0.79 or more.
+    A document that contains the least part of an item's n shingles lacks n minus that many,
+    so it has at least one of any set with one more.  The sketch is such a set: the
+    shingles with the least hashes, but those that fewer items share go first.
     """
-    bins = hashes >> np.uint64(63 - size_class)
-    return hashes[np.diff(bins, prepend=~bins[:1]) != 0]
-
-
-class Finder:
-    """Finds the items of one block inside documents."""
-
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, min_containment: float):
-        self.size, self.least = shingle_words, min_containment
-        self.items = [(i, words) for i, t in items if (words := plain_words(t))]
-        self.hashes = [shingle_hashes(words, shingle_words) for _, words in self.items]
-        self.short = {len(w) for _, w in self.items if len(w) < shingle_words}
-        self.few = self._sorted([h if len(h) < FEW_SHINGLES else h[:0] for h in self.hashes])
-        self.by_class: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    @staticmethod
-    def _sorted(each: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all items in order, and the item of each hash."""
-        hashes = np.concatenate(each) if each else np.empty(0, np.uint64)
-        owners = np.repeat(np.arange(len(each)), [len(h) for h in each])
-        order = np.argsort(hashes, kind="stable")
-        return hashes[order], owners[order]
-
-    def _signatures(self, size_class: int) -> tuple[np.ndarray, np.ndarray]:
-        """The longer items' signatures for a class of documents, sorted by hash, and the item of each hash."""
-        if size_class not in self.by_class:
-            self.by_class[size_class] = self._sorted(
-                [signature(h, size_class) if len(h) >= FEW_SHINGLES else h[:0] for h in self.hashes])
-        return self.by_class[size_class]
-
-    def _candidates(self, words: list[bytes]) -> set[int]:
-        found = set()
-        for size in {self.size, *self.short}:  # items shorter than a shingle are one shingle of their own length
-            if len(words) < size:
-                continue
-            hashes = shingle_hashes(words, size)
-            size_class = max(1, (len(hashes) - 1).bit_length())
-            for (known, owners), mine in ((self.few, hashes), (self._signatures(size_class), signature(hashes, size_class))):
-                first = np.searchsorted(known, mine)
-                for at in np.flatnonzero(known[np.minimum(first, len(known) - 1)] == mine) if len(known) else ():
-                    found.update(owners[first[at] : np.searchsorted(known, mine[at], "right")].tolist())
-        return found
-
-    def find(self, text: str) -> list[tuple[int, int, float]]:
-        """The items that the text contains: item_id, their shingles found, and the share of them."""
-        words, sets, found = plain_words(text), {}, []
-        for number in sorted(self._candidates(words)):
-            item, item_words = self.items[number]
-            size = min(self.size, len(item_words))
-            wanted = shingle_set(item_words, size)
-            if size not in sets:
-                sets[size] = shingle_set(words, size)
-            common = len(wanted & sets[size])
-            if common >= self.least * len(wanted):
-                found.append((item, common, common / len(wanted)))
-        return found
-
-
-def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of bounded size; none is left out."""
     items = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
-    blocks = items.count() * 2 // ITEMS_AT_ONCE + 1
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield [tuple(row) for row in part.collect()]
+    found = map_texts(items.withColumn("item", F.monotonically_increasing_id()),
+                      "n_words long, n long, shingles array<struct<shingle: binary, hash: long>>",
+                      lambda: lambda texts: _item_shingles(texts, shingle_words))
+    found = stage(found.select("item", "item_id", "n_words", "n", F.inline("shingles")), "item-shingles")
+    shared = stage(found.groupBy("shingle").agg(F.count("*").alias("items")), "shared-shingles")
+    place = F.expr("row_number() over (partition by item order by items, hash, shingle)")
+    least = F.ceil(F.lit(float(min_containment)) * F.col("n"))
+    ranked = found.join(shared, "shingle").withColumn("in_sketch", place <= F.col("n") - least + 1)
+    return stage(ranked.drop("items"), "item-sketches")
+
+
+def _filter_bits(wanted: DataFrame) -> tuple[np.ndarray, int]:
+    """A bitmap with a bit set for the leading bits of every shingle's hash, and how many bits those are."""
+    size = min(MOST_FILTER_BITS, max(16, (64 * wanted.count()).bit_length()))
+    at = wanted.select(F.shiftrightunsigned("hash", 64 - size).alias("at"))
+    cells = at.groupBy(F.shiftright("at", 6).alias("cell")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (size - 6), np.int64)
+    bitmap[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
+    return bitmap.view(np.uint64), size
+
+
+def _known_shingles(texts: list[str], sizes: list[int], bitmap: np.ndarray, bits: int) -> Iterator[tuple]:
+    """The distinct shingles of each text that pass the filter."""
+    for text in texts:
+        words, found = plain_words(text), set()
+        hashes = word_hashes(words)
+        for size in sizes:
+            at = run_hashes(hashes, size) >> np.uint64(64 - bits)
+            passed = bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)
+            found.update(_shingles(words, size, np.flatnonzero(passed)))
+        yield (list(found),)
 
 
 def find_contained(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
                    min_containment: float = 0.8) -> DataFrame:
     """Find documents that contain most of a benchmark item's word shingles.
 
-    Documents are searched by size class.  The longer the class, the longer the
-    MinHash signatures, since a short item is a small part of a long document.  Any common
-    value makes a candidate, which is then checked on the words themselves.  The
-    chance to miss an item of 20 words at the least containment is below one in 10**8.
-    Items with fewer than 16 shingles are looked up by every shingle and never missed.
+    Each item has a MinHash sketch, whose length follows from the item's size so that no
+    document that contains the item can miss it, however long the document is.  The documents
+    are read once: a filter of bounded size passes the shingles that items may have, a small part of all.
+    Those that meet a sketch make candidates, and each candidate's common shingles are
+    then counted, word for word.  Neither items nor documents go through the driver.
 
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are ignored.
     Returns doc_id, item_id, n_shingles (distinct ones found) and containment, one row per
     document row and item.  Words are compared without case and punctuation.  Null, empty
     and wordless texts contain nothing and are contained in nothing; an item shorter than
-    a shingle counts as one shingle.
+    a shingle counts as one shingle.  Items without an id take no part, and repeated items count once.
     """
-    found = None
-    for block in _blocks(items):
-        def make(block=block):
-            finder = Finder(block, shingle_words, min_containment)
-            return lambda texts: ((finder.find(t),) for t in texts)
-
-        schema = "items array<struct<item_id: long, n_shingles: long, containment: double>>"
-        part = map_texts(docs.select("doc_id", "text"), schema, make).select("doc_id", F.inline("items"))
-        found = part if found is None else found.unionAll(part)
-    return found
+    wanted = _sketched(items, shingle_words, min_containment)
+    short = wanted.where(F.col("n_words") < shingle_words).select("n_words").distinct().collect()
+    sizes = [shingle_words, *(r.n_words for r in short)]  # short items are one shingle of their own length
+    bitmap, bits = _filter_bits(wanted)
+
+    # Rows are numbered as they are written, so that repeated ids and texts stay apart.
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    hits = map_texts(rows, "shingles array<binary>", lambda: lambda texts: _known_shingles(texts, sizes, bitmap, bits))
+    hits = stage(hits.select("doc_id", "row", F.explode("shingles").alias("shingle")), "document-shingles")
+
+    met = hits.join(wanted.where("in_sketch"), "shingle").select("row", "item").distinct()
+    common = met.join(wanted.select("item", "item_id", "n", "shingle"), "item").join(hits, ["row", "shingle"])
+    counted = common.groupBy("row", "item", "doc_id", "item_id", "n").agg(F.count("*").alias("n_shingles"))
+    return counted.where(F.col("n_shingles") >= F.lit(float(min_containment)) * F.col("n")).select(
+        "doc_id", "item_id", "n_shingles", (F.col("n_shingles") / F.col("n")).alias("containment"))
