@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from arealkit.functions.headers import column_code
 from arealkit.functions.nulls import safe_ratio
 from arealkit.operators import families as fam, totals
+from arealkit.operators.peers import nearest_peers
 from arealkit.plans import blocks, estimates
 from arealkit.session import stage
 from arealkit.sources.coverage import coverage_long
@@ -107,6 +108,17 @@ def unit_profile(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD
     return profile(spark, data_dir, inputs.assigned, cells, vintage)
 
 
+def unit_peers(spark: SparkSession, data_dir: str, vintage: Vintage = STANDARD) -> DataFrame:
+    """The five units of any state that are most like each unit in size, ages, tenure, urban share and income.
+
+    Units without people or without one of these figures are left out.
+    """
+    features = ["size", "share_under_20", "share_64_over", "own_share", "prop_urban20", "median_income"]
+    units = unit_profile(spark, data_dir, vintage).where("totpop > 0").withColumn("size", F.ln("totpop"))
+    return nearest_peers(units, UNIT, features).select(
+        *UNIT, "rank", F.col("peer.unit_id").alias("peer_id"), F.col("peer.STUSAB").alias("peer_state"), "distance")
+
+
 def compare_vintages(spark: SparkSession, old_dir: str, new_dir: str, old: Vintage = STANDARD,
                      new: Vintage = STANDARD) -> DataFrame:
     """Every unit estimate of two vintages side by side, bins matched by their readable name."""
