@@ -62,7 +62,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="arealkit-ckpt-"))
     return sc.getCheckpointDir()
@@ -96,17 +96,17 @@ def keep(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Drop at the end all that was staged or kept inside the block.
+def temporary_tables() -> Iterator[set[DataFrame]]:
+    """Drop at the end all that was staged or kept inside the block, but for frames added to the set it gives.
 
     For runs that write their results; a lazy result returned from the block
     would lose the tables it reads.
     """
-    before = set(_staged)
+    spared = set(_staged)
     try:
-        yield
+        yield spared
     finally:
-        if made := [f for f in _staged if f not in before]:
+        if made := [f for f in _staged if f not in spared]:
             drop_staged(*made)
 
 
