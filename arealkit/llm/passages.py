@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from arealkit.llm.text import id_or_text_key, map_texts, run_hashes, word_hashes
+from arealkit.llm.text import BASE, SECOND_BASE, id_or_text_key, map_texts, run_hashes, word_hashes
 from arealkit.session import stage
 
 # The words at the start of a suffix by which suffixes are chosen and sorted.
@@ -69,13 +69,16 @@ def _with_equal_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _windows(texts: list[str], leads: list[list[int]], min_words: int) -> Iterator[tuple]:
-    """Starts and hashes of the windows around retained suffixes that have equals."""
+    """Starts and hashes of the windows around retained suffixes that have equals.
+
+    Two hashes of 64 bits each: with one, different windows would agree by chance in a very large corpus.
+    """
     for text, wanted in zip(texts, leads, strict=True):
         hashes = word_hashes(text.encode("utf-8", "replace").split())
         retained = _suffix_of_windows(hashes, min_words)
         starts = np.flatnonzero(np.isin(retained, np.array(wanted, np.int64).view(np.uint64)))
-        windows = run_hashes(hashes, min_words)[starts].view(np.int64)
-        yield (list(zip(starts.tolist(), windows.tolist())),)
+        windows = [run_hashes(hashes, min_words, base)[starts].view(np.int64).tolist() for base in (BASE, SECOND_BASE)]
+        yield (list(zip(starts.tolist(), *windows)),)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -113,13 +116,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     shared = shared.groupBy("doc_id", "text_hash").agg(F.collect_set("lead").alias("leads"))
 
     around = docs.join(shared.hint("shuffle_hash"), ["doc_id", "text_hash"])
-    windows = map_texts(around, "windows array<struct<start: long, hash: long>>",
+    windows = map_texts(around, "windows array<struct<start: long, hash: long, second: long>>",
                         lambda: lambda texts, leads: _windows(texts, leads, min_words), beside="leads")
     windows = stage(windows.select("doc_id", "text_hash", F.inline("windows")), "passage-windows")
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
+    first = windows.groupBy("hash", "second").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
     # Staged, so that the join reads it as it is and Spark can split a passage that many documents share.
     first = stage(first.where("last > kept_doc_id").drop("last"), "passage-firsts")
-    repeated = windows.join(first, "hash").where("doc_id > kept_doc_id")
+    repeated = windows.join(first, ["hash", "second"]).where("doc_id > kept_doc_id")
 
     # Windows that touch or overlap form one passage.
     starts = repeated.groupBy("doc_id", "text_hash", "start").agg(F.min("kept_doc_id").alias("kept_doc_id"))
