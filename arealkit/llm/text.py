@@ -21,8 +21,8 @@ ROWS_PER_BATCH = 1024
 # Upper-case ASCII letters to lower case; ASCII that is neither letter nor digit to a space.
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+# Multipliers of the hashes of runs: any two odd numbers give hashes that have nothing in common.
+BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
 def plain_words(text: str | None) -> list[bytes]:
@@ -79,22 +79,22 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+def run_hashes(words: np.ndarray, size: int, base: int = BASE) -> np.ndarray:
     """Hash of every run of ``size`` consecutive word hashes, in one pass whatever the size."""
     n = len(words)
     if n < size:
         return np.empty(0, np.uint64)
     room = 1 << n.bit_length()
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(words * _powers(_BASE_INVERSE, room)[:n], out=total[1:])
-    return mixed((total[size:] - total[:-size]) * _powers(_BASE, room)[: n - size + 1])
+    np.cumsum(words * _powers(pow(base, -1, 1 << 64), room)[:n], out=total[1:])
+    return mixed((total[size:] - total[:-size]) * _powers(base, room)[: n - size + 1])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -104,16 +104,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Memo:
-    """Results for pieces of text that keep coming back: at most about ``limit``, those not met lately go first."""
+    """Results for pieces of text that keep coming back; those not met lately go first.
 
-    def __init__(self, work: Callable[[list[str]], Iterable], limit: int = 1_000_000):
-        self.work, self.limit, self.known, self.older = work, limit, {}, {}
+    It holds pieces of about ``limit`` characters together, where each piece counts
+    64 more for what it takes besides, so a few very long pieces fill it like many short ones.
+    """
+
+    def __init__(self, work: Callable[[list[str]], Iterable], limit: int = 72_000_000):
+        self.work, self.limit, self.size, self.known, self.older = work, limit, 0, {}, {}
 
     def of(self, pieces: set[str]) -> dict:
         """A mapping that holds at least ``pieces``."""
-        if 2 * len(self.known) > self.limit:
-            self.known, self.older = {}, self.known
+        if 2 * self.size > self.limit:
+            self.known, self.older, self.size = {}, self.known, 0
         missing = pieces - self.known.keys()
+        self.size += sum(map(len, missing)) + 64 * len(missing)
         again = missing & self.older.keys()
         self.known.update(zip(again, map(self.older.__getitem__, again)))
         if missing := list(missing - again):

@@ -91,13 +91,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, ranks_fil
     keyed = docs.select("doc_id", body.alias("text"), F.unhex(F.sha2(body, 256)).alias("digest"))
     small = keyed.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
 
-    # One row stands for all copies of a text; its text travels once, unsorted.
+    # One row stands for all copies of a text, and its text travels once.  Rows that repeat
+    # an id with its text meet in one partition, where all but one of them go.
     row = F.xxhash64("doc_id", "digest")
     misses = keyed.groupBy("digest").agg(F.min(row).alias("row"))
     if _exists(spark, cache):
         misses = misses.join(spark.read.parquet(cache).select("digest"), "digest", "left_anti")
     misses = misses.select("row").hint("shuffle_hash")
-    texts = keyed.withColumn("row", row).join(misses, "row", "left_semi").select("digest", "text")
+    texts = keyed.withColumn("row", row).join(misses, "row", "left_semi")
+    texts = texts.dropDuplicates(["row", "digest"]).select("digest", "text")
 
     def make():
         counter = _counter(tokenizer_file, ranks_file)

@@ -26,7 +26,7 @@ from arealkit.llm.pieces import encode_pieces
 from arealkit.llm.quality import fit_quality, score_quality
 from arealkit.llm.sharding import assign_shards
 from arealkit.llm.simhash import near_duplicates
-from arealkit.llm.text import plain_words
+from arealkit.llm.text import Memo, plain_words
 from arealkit.llm.token_counts import count_tokens
 from arealkit.llm.toxicity import fit_toxicity, toxicity
 
@@ -169,6 +169,22 @@ def test_token_counts_match_the_library_and_reuse_the_cache(spark, texts, tmp_pa
     assert cached.count() == len({t or "" for t in texts}) + 1
 
 
+def test_repeated_rows_are_counted_once(spark, tmp_path):
+    made = [(None, "one text"), (7, "one text"), (7, "another"), (None, None), (None, ""), (8, "x" * 90)] * 20
+    docs = spark.createDataFrame(made, "doc_id long, text string").repartition(7)
+    file = queries.tokenizer_path("byte_bpe_50k.json")
+    assert count_tokens(docs, file, str(tmp_path)).count() == len(made)
+    assert spark.read.parquet(str(tmp_path)).count() == 4
+
+
+def test_a_memo_of_long_pieces_stays_small():
+    memo = Memo(lambda pieces: map(len, pieces), limit=10_000)
+    for i in range(100):
+        piece = str(i) * 1000
+        assert memo.of({piece, "x"})[piece] == len(piece)
+        assert sum(map(len, memo.known | memo.older)) < 15_000
+
+
 def test_shards_keep_their_records(spark, texts):
     docs = table(spark, texts * 5)
     rows = assign_shards(docs, [1.0, 2.0, 0.0, 1.0]).collect()
