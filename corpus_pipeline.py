@@ -17,7 +17,7 @@ from arealkit.llm.queries import tokenizer_path
 from arealkit.llm.simhash import near_duplicates
 from arealkit.llm.text import id_or_text_key
 from arealkit.llm.toxicity import fit_toxicity, toxicity
-from arealkit.session import stage
+from arealkit.session import drop_staged, stage, temporary_tables
 from arealkit.sources.tables import read_table
 
 
@@ -82,8 +82,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table.
+
+    Once a stage is written, its predecessor's result and all that it staged on the way go.
+    """
     docs = read_table(spark, data_dir, "documents")
     for name, step in STAGES:
-        docs = stage(step(spark, docs, data_dir), name.replace(" ", "-"))
+        with temporary_tables() as spared:
+            done = stage(step(spark, docs, data_dir), name.replace(" ", "-"))
+            spared.add(done)
+        drop_staged(docs)
+        docs = done
     return docs
