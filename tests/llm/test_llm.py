@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -25,7 +26,7 @@ from arealkit.llm.passages import repeated_passages, without_repeats
 from arealkit.llm.pieces import encode_pieces
 from arealkit.llm.quality import fit_quality, score_quality
 from arealkit.llm.sharding import assign_shards
-from arealkit.llm.simhash import near_duplicates
+from arealkit.llm.simhash import _links, near_duplicates
 from arealkit.llm.text import Memo, plain_words
 from arealkit.llm.token_counts import count_tokens
 from arealkit.llm.toxicity import fit_toxicity, toxicity
@@ -117,6 +118,12 @@ def test_near_duplicates_are_linked_through_texts_without_an_id(spark, monkeypat
     assert got == dict(zip(rows, [1, 1, 1, 3, 3, None, None, 3], strict=True))
 
 
+def test_cells_of_fingerprints_are_not_sent_through_the_driver(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    plan = _links(spark.read.parquet(f"{tmp_path}/prints"), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain_and_odd_links(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(5, 5), (7, None), (2, 1), (1, 2), (1, 2)]
     rows = components(spark.createDataFrame(chain, "a long, b long")).collect()
