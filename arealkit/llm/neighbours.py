op8_nearest_neighbours: search an index for many queries at once

Symptom: Searching the vector index took nearly all of the query's CPU time, most of it in Python.
Evidence: On 51,282 vectors the search stage ran 44 task seconds; every query read the whole table of places from memory again and made 256 separate searches of single values.
Fix: 32 queries now share one pass over the index, in pieces that stay in the processor's cache, and look up their windows together; building an index sorts each direction once instead of twice. Windows, candidates and scores are as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 304 -> 275 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 15173 -> 8257 s, shuffle 4.27 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 308 -> 175 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 0.6 GB of input CPU 266 -> 223 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 # Vectors and queries that one task compares on average: what bounds its memory.
 VECTORS_AT_ONCE = 16_384  # a place in a block is a 16-bit number
 QUERIES_AT_ONCE = 4_096
+# Queries that share one pass over an index, and vectors that they count windows for at a time:
+# few enough that both stay in the processor's cache.
+QUERIES_TOGETHER = 32
+VECTORS_TOGETHER = 1024
 # The shortest vector of an index has at least this part of the longest one's length.
 SIMILAR_LENGTH = 0.8
 
@@ -27,37 +31,43 @@ class CollisionIndex:
         # about the direction, so it must stay small.
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, projections))
         rest = np.sqrt(np.clip(1 - (lengths / longest) ** 2, 0, None))
-        along = (vectors / longest) @ self.lines[:-1] + rest[:, None] * self.lines[-1]
-        order = np.argsort(along, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(along, order, axis=0).T.copy()
+        along = ((vectors / longest) @ self.lines[:-1] + rest[:, None] * self.lines[-1]).T.copy()
+        self.sample = along[:, :: len(vectors) // 256 + 1].T.copy()
+        order = np.argsort(along, axis=1)
+        self.sorted = np.take_along_axis(along, order, axis=1)
         # Each vector's place in every sorted array tells whether a window holds it.
-        self.places = np.argsort(order, axis=0).T.astype(np.uint16, order="C")
-        self.sample = along[:: len(along) // 256 + 1]
-        self._above, self._inside = np.empty_like(self.places), np.empty(self.places.shape, bool)
+        places = np.empty(order.shape, np.uint16)
+        np.put_along_axis(places, order, np.arange(len(vectors), dtype=np.uint16)[None], axis=1)
+        self.places = [places[:, at : at + VECTORS_TOGETHER].copy() for at in range(0, len(vectors), VECTORS_TOGETHER)]
 
-    def candidates(self, query: np.ndarray, wanted: int, threshold: float) -> np.ndarray:
-        """Vectors that lie in the query's window along at least ``threshold`` of the directions.
+    def candidates(self, queries: np.ndarray, wanted: int, threshold: float) -> np.ndarray:
+        """For each query, which vectors lie in its window along at least ``threshold`` of the directions.
 
         The windows are centred on the query and grow together until there are ``wanted``
         such vectors, or until they hold all.  They start as wide as a sample of the vectors needs.
         """
-        lines, n = self.places.shape
+        lines, n = self.sorted.shape
         wanted, least = min(wanted, n), int(np.ceil(threshold * lines))
-        centre = (query / np.linalg.norm(query)) @ self.lines[:-1]
-        needed = np.partition(np.abs(self.sample - centre), least - 1, axis=1)[:, least - 1]
-        width = max(0.8, np.quantile(needed, wanted / n))  # never zero, however many copies there are
-        while True:
-            low = [s.searchsorted(c) for s, c in zip(self.sorted, centre - width)]
-            high = [s.searchsorted(c, "right") for s, c in zip(self.sorted, centre + width)]
-            size = np.subtract(high, low, dtype=np.int64)[:, None].astype(np.uint16)
-            # Places below the window wrap around to large numbers.
-            np.subtract(self.places, np.array(low, np.uint16)[:, None], out=self._above)
-            np.less(self._above, size, out=self._inside)
-            hits = np.add.reduce(self._inside.view(np.uint8), axis=0, dtype=np.min_scalar_type(lines))
-            found = np.flatnonzero(hits >= least)
-            if len(found) >= wanted:
-                return found
-            width *= 1.05
+        centres = np.array([(query / np.linalg.norm(query)) @ self.lines[:-1] for query in queries])
+        needed = [np.partition(np.abs(self.sample - centre), least - 1, axis=1)[:, least - 1] for centre in centres]
+        widths = np.maximum(0.8, np.quantile(needed, wanted / n, axis=1))  # never zero, however many copies there are
+        found = np.empty((len(queries), n), bool)
+        growing = np.arange(len(queries))
+        while len(growing):
+            found[growing] = self._hits(centres[growing], widths[growing, None]) >= least
+            growing = growing[np.count_nonzero(found[growing], axis=1) < wanted]
+            widths[growing] *= 1.05
+        return found
+
+    def _hits(self, centres: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """For each query and vector, along how many directions the query's window holds the vector."""
+        low = np.array([s.searchsorted(c) for s, c in zip(self.sorted, (centres - widths).T)])
+        high = np.array([s.searchsorted(c, "right") for s, c in zip(self.sorted, (centres + widths).T)])
+        # One column for each query.  Places below its window wrap around to large numbers.
+        windows = list(zip(low.astype(np.uint16).T[:, :, None], (high - low).astype(np.uint16).T[:, :, None]))
+        counts = np.min_scalar_type(len(self.sorted))
+        return np.hstack([[np.add.reduce((places - start < size).view(np.uint8), axis=0, dtype=counts) for start, size in windows]
+                          for places in self.places])
 
 
 def _best(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,20 +97,24 @@ class Block:
             self.parts.append((lengths[start], vectors[start:end], ids[start:end], index, wanted))
             start = end
 
-    def nearest(self, query: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k vectors found with the largest inner product, the query itself left out."""
-        best, scores, length = np.empty(0, np.int64), np.empty(0), np.linalg.norm(query)
+    def nearest(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and scores of the k vectors found with the largest inner product, itself left out."""
+        found = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+        lengths = [np.linalg.norm(query) for query in queries]
         for longest, vectors, ids, index, wanted in self.parts:
             # No inner product exceeds the product of the lengths, and all parts to come are shorter.
-            if len(best) == k and longest * length * (1 + 1e-9) < scores[-1]:
+            still = [i for i, (best, scores) in enumerate(found)
+                     if not (len(best) == k and longest * lengths[i] * (1 + 1e-9) < scores[-1])]
+            if not still:
                 break
-            near = index.candidates(query, wanted, self.threshold) if index else np.arange(len(ids))
-            near = near[ids[near] != query_id]
-            more, more_scores = _best(vectors[near], ids[near], query, k)
-            best, scores = np.append(best, more), np.append(scores, more_scores)
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-        return best, scores
+            near = index.candidates(queries[still], wanted, self.threshold) if index else [True] * len(still)
+            for i, mine in zip(still, near):
+                at = np.flatnonzero(mine & (ids != query_ids[i]))
+                more, more_scores = _best(vectors.take(at, axis=0), ids[at], queries[i], k)
+                best, scores = np.append(found[i][0], more), np.append(found[i][1], more_scores)
+                order = np.lexsort((best, -scores))[:k]
+                found[i] = best[order], scores[order]
+        return found
 
 
 def _search(table: pa.Table, k: int, projections: int, threshold: float, share: float, schema: pa.Schema) -> pa.Table:
@@ -113,9 +127,10 @@ def _search(table: pa.Table, k: int, projections: int, threshold: float, share:
     out = []
     if len(ids) and len(queries):
         block = Block(vectors, ids, projections, threshold, share, 20 * (k + 1))
-        for query, query_id in zip(queries, query_ids):
-            best, scores = block.nearest(query, query_id, k)
-            out.append((np.full(len(best), query_id), best, scores))
+        for at in range(0, len(queries), QUERIES_TOGETHER):
+            some = query_ids[at : at + QUERIES_TOGETHER]
+            found = block.nearest(queries[at : at + QUERIES_TOGETHER], some, k)
+            out += [(np.full(len(best), query_id), best, scores) for query_id, (best, scores) in zip(some, found)]
     columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
