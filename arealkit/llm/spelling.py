op12_spelling_variants: split texts into words with a byte table

Symptom: Counting the words of the texts was the most expensive stage of the query.
Evidence: On 0.51 GB that stage took 139 task seconds, 68 of them in the JVM. A profile of the rest showed that lowering A-Z character by character and the search for runs of letters cost most of the Python time.
Fix: A text is turned into Latin-1, where one table lowers A-Z and blanks everything but letters, and then split at spaces. The words and their counts are the same for every character.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 972 -> 671 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5048 -> 3211 s, shuffle 8.64 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.40 GB, longest task 89 -> 61 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 527 -> 424 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,13 @@ from arealkit.session import drop_staged, stage
 # fewer mean more words that look alike and have to be compared.
 SYMBOLS = "abcdefgh"
 
-_LATIN = re.compile("[A-Za-zÀ-ÿ]+")
-_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+# In Latin-1: A-Z to lower case, anything but letters to a space.
+_LETTERS = bytes(b if chr(b) in "abcdefghijklmnopqrstuvwxyz" or b >= ord("À") else 32 for b in bytes(range(256)).lower())
+
+
+def _words(text: str | None) -> list[str]:
+    """The longest runs of Latin letters; what Latin-1 lacks is no letter."""
+    return (text or "").encode("latin-1", "replace").translate(_LETTERS).decode("latin-1").split()
 
 
 def latin_words(docs: DataFrame) -> DataFrame:
@@ -39,12 +45,12 @@ def latin_words(docs: DataFrame) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)
-                counts = [Counter(_LATIN.findall((t or "").translate(_LOWER))) for t in batch.column("text").to_pylist()]
-                rows = pa.array([i for i, c in enumerate(counts) for _ in c], pa.int32())
+                counts = [Counter(_words(t)) for t in batch.column("text").to_pylist()]
+                rows = pa.array(np.repeat(np.arange(len(counts)), list(map(len, counts))))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").cast(arrow.field(0).type).take(rows),
-                    pa.array([word for c in counts for word in c], pa.string()),
-                    pa.array([n for c in counts for n in c.values()], pa.int64())], schema=arrow)
+                    pa.array(chain.from_iterable(counts), pa.string()),
+                    pa.array(chain.from_iterable(c.values() for c in counts), pa.int64())], schema=arrow)
 
     return docs.mapInArrow(count, schema)
 

@@ -59,3 +59,10 @@ def test_words_of_texts(spark):
 
 def test_no_words_give_no_rows(spark):
     assert spelling_variants(latin_words(spark.createDataFrame([], "doc_id long, text string"))).collect() == []
+
+
+def test_any_character_may_stand_beside_a_word(spark):
+    text = "".join(f"a{chr(c)}B" for c in [*range(0xD800), *range(0xE000, 0x11000)])
+    expected = Counter(re.findall("[a-zÀ-ÿ]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)))
+    docs = spark.createDataFrame([(None, text), (1, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.word): r.n for r in latin_words(docs).collect()} == {(None, w): n for w, n in expected.items()}
