op12_spelling_variants: list a word's neighbourhood once

Symptom: Building the neighbourhoods of the words took about as much Python time as everything else in the query.
Evidence: On 0.51 GB two stages spent 39 and 35 task seconds on the same 794,948 neighbourhoods; the second one only used the first entry of each.
Fix: The side that is looked up now computes just the word's own shape. The other side lists each neighbour once from the start instead of removing repeats through a set.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 972 -> 671 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5048 -> 3211 s, shuffle 8.64 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.40 GB, longest task 89 -> 61 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 527 -> 424 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -19,6 +19,7 @@ from arealkit.session import drop_staged, stage
 # Letters are hashed to this many symbols.  More symbols mean more neighbours of each word,
 # fewer mean more words that look alike and have to be compared.
 SYMBOLS = "abcdefgh"
+_HIGHER = {symbol: SYMBOLS[at + 1 :] for at, symbol in enumerate(SYMBOLS)}
 
 # In Latin-1: A-Z to lower case, anything but letters to a space.
 _LETTERS = bytes(b if chr(b) in "abcdefghijklmnopqrstuvwxyz" or b >= ord("À") else 32 for b in bytes(range(256)).lower())
@@ -67,9 +68,13 @@ def neighbourhood(word: str) -> list[str]:
     words one edit apart always meet, and in one direction only unless they look the same.
     """
     shape = reduced(word)
-    near = {shape[:i] + shape[i + 1 :] for i in range(len(shape))}
-    near.update(shape[:i] + symbol + shape[i + 1 :] for i, old in enumerate(shape) for symbol in SYMBOLS if symbol > old)
-    return [shape, *near]
+    near = [shape]
+    for i, old in enumerate(shape):
+        before, after = shape[:i], shape[i + 1 :]
+        if after[:1] != old:  # of equal symbols in a row, any deletion gives the same
+            near.append(before + after)
+        near += [before + symbol + after for symbol in _HIGHER[old]]
+    return near
 
 
 def _near(words: DataFrame) -> DataFrame:
@@ -79,9 +84,12 @@ def _near(words: DataFrame) -> DataFrame:
     def shapes(column: pa.Array) -> pa.Array:
         return pa.array(map(neighbourhood, column.to_pylist()), pa.list_(pa.string()))
 
-    shaped = words.select("word", "n", shapes("word").alias("shapes"))
-    reach = shaped.select("word", "n", F.posexplode("shapes").alias("step", "shape"))
-    there = shaped.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.element_at("shapes", 1).alias("shape"))
+    @F.arrow_udf("string")
+    def own_shape(column: pa.Array) -> pa.Array:
+        return pa.array(map(reduced, column.to_pylist()), pa.string())
+
+    reach = words.select("word", "n", F.posexplode(shapes("word")).alias("step", "shape"))
+    there = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), own_shape("word").alias("shape"))
     met = reach.join(there.hint("shuffle_hash"), "shape").where("step > 0 or word < other")
     near = met.where(F.levenshtein("word", "other", 1) == 1)
     ways = F.array(F.struct("word", "n", "other", "other_n"),

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from arealkit.llm.spelling import latin_words, spelling_variants
+from arealkit.llm.spelling import SYMBOLS, _near, latin_words, neighbourhood, reduced, spelling_variants
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -66,3 +66,17 @@ def test_any_character_may_stand_beside_a_word(spark):
     expected = Counter(re.findall("[a-zÀ-ÿ]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)))
     docs = spark.createDataFrame([(None, text), (1, None)], "doc_id long, text string")
     assert {(r.doc_id, r.word): r.n for r in latin_words(docs).collect()} == {(None, w): n for w, n in expected.items()}
+
+
+def test_neighbourhoods_name_each_shape_once():
+    for word in ("", "a", "aabbb", "hello", "x" * 40, "banaanna"):
+        shape, *near = neighbourhood(word)
+        expected = {shape[:i] + shape[i + 1 :] for i in range(len(shape))}
+        expected |= {shape[:i] + s + shape[i + 1 :] for i, old in enumerate(shape) for s in SYMBOLS if s > old}
+        assert shape == reduced(word) and sorted(near) == sorted(expected)
+
+
+def test_neighbourhoods_are_made_for_one_side_only(spark, tmp_path):
+    spark.createDataFrame([("hello", 3)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    plan = _near(spark.read.parquet(f"{tmp_path}/words"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython [shapes(") == 1
