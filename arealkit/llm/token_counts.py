op7_token_counts: count settled texts whole

Symptom: Counting tokens took most of the query's CPU time, nearly all of it in Python.
Evidence: On 0.51 GB the counting stage ran 161 task seconds, 5 of them in the JVM. A profile showed that cutting texts into words, collecting the words and adding up their counts cost more than the encoding itself.
Fix: A text that the faster library counts exactly as the tokenizer does now goes to it in one call. Only texts with other characters or the start of a special token are still taken apart into words. All counts are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 637 -> 444 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3956 -> 1944 s, shuffle 7.65 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 18.39 -> 18.39 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 250 -> 232 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -18,17 +18,23 @@ from arealkit.session import stage
 
 # A space between two visible characters always begins a new token.
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
-# Characters whose classes no Unicode version has changed, without the start of a special token.
-_SETTLED = re.compile(r"(?:[\x00-\x1b\x20-;=-ſ]|<(?!\|))+")
+# Characters whose classes no Unicode version has changed.
+_SETTLED = re.compile(r"[\x00-\x1b\x20-ſ]*")
 # How the byte-level vocabulary splits text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def _settled(text: str) -> bool:
+    """Whether the text has settled characters only and no start of a special token."""
+    return "<|" not in text and _SETTLED.fullmatch(text) is not None
+
+
 class Counter:
     """Counts the tokens of texts exactly as the tokenizer file's own library does.
 
-    With the same vocabulary as a rank file, words of settled characters are counted
-    by a faster library that merges alike; all others go to the tokenizer itself.
+    With the same vocabulary as a rank file, texts of settled characters are counted whole
+    by a faster library that merges alike.  Others are taken apart into words, and only
+    words with other characters go to the tokenizer itself.
     """
 
     def __init__(self, tokenizer_file: str, ranks_file: str | None):
@@ -43,15 +49,16 @@ class Counter:
             self.fast = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, words: list[str]) -> list[int]:
-        settled = [bool(self.fast and _SETTLED.fullmatch(w)) for w in words]
+        settled = [bool(self.fast and _settled(w)) for w in words]
         rest = [w for w, fast in zip(words, settled) if not fast]
         slow = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
         return [len(self.fast.encode_ordinary(w)) if fast else len(next(slow)) for w, fast in zip(words, settled)]
 
     def count(self, texts: list[str], memo: Memo) -> list[tuple[int]]:
-        split = [_BEFORE_WORD.split(t) for t in texts]
-        known = memo.of(set().union(*split))
-        return [(sum(map(known.__getitem__, words)),) for words in split]
+        split = [None if self.fast and _settled(t) else _BEFORE_WORD.split(t) for t in texts]
+        known = memo.of(set().union(*filter(None, split)))
+        return [(len(self.fast.encode_ordinary(t)) if words is None else sum(map(known.__getitem__, words)),)
+                for t, words in zip(texts, split)]
 
 
 @lru_cache(maxsize=1)

@@ -28,6 +28,7 @@ from arealkit.llm.quality import fit_quality, score_quality
 from arealkit.llm.sharding import assign_shards
 from arealkit.llm.simhash import _links, near_duplicates
 from arealkit.llm.text import Memo, plain_words
+from arealkit.llm.token_counts import Counter as TokenCounter
 from arealkit.llm.token_counts import count_tokens
 from arealkit.llm.toxicity import fit_toxicity, toxicity
 
@@ -184,6 +185,21 @@ def test_repeated_rows_are_counted_once(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 4
 
 
+def test_only_texts_with_unsettled_characters_are_taken_apart(texts):
+    file, ranks = queries.tokenizer_path("byte_bpe_50k.json"), queries.tokenizer_path("byte_bpe_50k.tiktoken")
+    counter, library, apart = TokenCounter(file, ranks), Tokenizer.from_file(file), []
+
+    def encode(pieces):
+        apart.extend(pieces)
+        return counter.encode(pieces)
+
+    made = [t or "" for t in texts] + ["a “quoted” word", "one <|endoftext|> two", "less < more | all\xa0 \n "]
+    counts = counter.count(made, Memo(encode))
+    assert counts == [(len(library.encode(t, add_special_tokens=False)),) for t in made]
+    assert {" “quoted”", " <|endoftext|>"} <= set(apart)
+    assert not {"less", " and", "again"} & set(apart) and len(apart) < 60
+
+
 def test_a_memo_of_long_pieces_stays_small():
     memo = Memo(lambda pieces: map(len, pieces), limit=10_000)
     for i in range(100):
